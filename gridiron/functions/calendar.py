@@ -27,7 +27,7 @@ def compact_date(value, strict: bool = False) -> Column:
     text = as_col(value).cast("string")
     if strict:
         return F.to_date(text, "yyyyMMdd")
-    return F.try_to_date(text, F.lit("yyyyMMdd"))
+    return F.try_to_date(text, "yyyyMMdd")
 
 
 def week_from_game_id(value) -> Column:
