@@ -83,3 +83,8 @@ def assert_same_rows(spark_df, sql: str, folder: str, columns=None, places: int
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"first difference: spark {g} vs sql {w}"
+
+
+@pytest.fixture(scope="session")
+def mid_dir() -> str:
+    return data_dir("sf0.01")
