@@ -157,6 +157,12 @@ def upsert(
     """
     if unique_keys:
         require_unique_keys(batch, key)
+    if not path_exists(spark, table_path):
+        # First write of a new table: the batch is the whole table.
+        batch.select(*schema.fieldNames()).hint("rebalance", PARTITION_COLUMN).write.mode(
+            "overwrite"
+        ).partitionBy(PARTITION_COLUMN).parquet(table_path)
+        return read_table(spark, table_path, schema).select(*schema.fieldNames())
     staging = stage_upsert(spark, table_path, schema, batch, key, staging_root, batch_id)
     replace_partitions(spark, table_path, schema, staging, partitions_per_commit, on_commit)
     return read_table(spark, table_path, schema).select(*schema.fieldNames())
