@@ -18,22 +18,22 @@ from gridiron.plans.warehouse import Warehouse
 
 def deduplicated_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Staged plays with each play key once."""
-    return audits.deduplicated_plays(Warehouse(spark, folder).staged.select(*STAGED_PLAY_SUMMARY))
+    return audits.deduplicated_plays(Warehouse.shared(spark, folder).staged.select(*STAGED_PLAY_SUMMARY))
 
 
 def duplicate_play_report(spark: SparkSession, folder: str) -> DataFrame:
     """Play keys delivered more than once, with copies and distinct versions."""
-    return audits.duplicate_play_report(Warehouse(spark, folder).staged)
+    return audits.duplicate_play_report(Warehouse.shared(spark, folder).staged)
 
 
 def team_code_consolidation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How each raw team-code text maps to a franchise, with rows per team column."""
-    return audits.team_code_consolidation_counts(Warehouse(spark, folder).raw_plays)
+    return audits.team_code_consolidation_counts(Warehouse.shared(spark, folder).raw_plays)
 
 
 def unparsable_numeric_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Present but unparsable values per raw integer column (they stage as 0)."""
-    return audits.unparsable_numeric_audit(Warehouse(spark, folder).raw_plays)
+    return audits.unparsable_numeric_audit(Warehouse.shared(spark, folder).raw_plays)
 
 
 def _quarantine(spark: SparkSession, rows: DataFrame, name: str, root: str | None) -> DataFrame:
@@ -44,45 +44,45 @@ def _quarantine(spark: SparkSession, rows: DataFrame, name: str, root: str | Non
 
 def quarantine_play_rows(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write raw plays set aside (no possession, repeated, conflicting key) with reasons."""
-    rows = audits.quarantine_play_rows(Warehouse(spark, folder).raw_plays)
+    rows = audits.quarantine_play_rows(Warehouse.shared(spark, folder).raw_plays)
     return _quarantine(spark, rows, "play_rows", root)
 
 
 def quarantine_roster_rows(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write roster rows with missing or malformed ids, names or sizes, with reasons."""
-    rows = audits.quarantine_roster_rows(Warehouse(spark, folder).raw_rosters)
+    rows = audits.quarantine_roster_rows(Warehouse.shared(spark, folder).raw_rosters)
     return _quarantine(spark, rows, "roster_rows", root)
 
 
 def player_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct name spellings per player id across participant columns."""
-    return audits.player_name_variants(Warehouse(spark, folder).staged)
+    return audits.player_name_variants(Warehouse.shared(spark, folder).staged)
 
 
 def malformed_roster_identities(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (name, team, position) of roster rows with a malformed id, with row counts."""
-    return malformed_identities(stage_rosters_typed(Warehouse(spark, folder).raw_rosters), with_counts=True)
+    return malformed_identities(stage_rosters_typed(Warehouse.shared(spark, folder).raw_rosters), with_counts=True)
 
 
 def passer_receiver_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct passer and receiver ids and names per home team and season, with play counts."""
-    return pass_pairs(Warehouse(spark, folder).staged, with_counts=True)
+    return pass_pairs(Warehouse.shared(spark, folder).staged, with_counts=True)
 
 
 def player_id_repair_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Well-formed ids from plays offered for malformed roster identities."""
-    w = Warehouse(spark, folder)
+    w = Warehouse.shared(spark, folder)
     return repair_candidates(pass_pairs(w.staged), malformed_identities(stage_rosters_typed(w.raw_rosters)))
 
 
 def type_game_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The per-game feed, typed."""
-    return feed.type_game_feed(Warehouse(spark, folder).raw_game_feed)
+    return feed.type_game_feed(Warehouse.shared(spark, folder).raw_game_feed)
 
 
 def reconcile_feed_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Feed final scores against scores rolled up from plays."""
-    w = Warehouse(spark, folder)
+    w = Warehouse.shared(spark, folder)
     return feed.reconcile_feed_scores(feed.type_game_feed(w.raw_game_feed), w.game_rollup, feed.game_links(w.raw_plays))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridiron.jobs import sql_text as q
 from gridiron.operators import quality
-from gridiron.plans.build import Batch, build_all
+from gridiron.plans.build import Batch, build_all, recall_build, remember_build
 from gridiron.plans.storage import new_workspace
 from gridiron.sources.tables import raw_plays, raw_rosters
 
@@ -14,12 +14,21 @@ from gridiron.sources.tables import raw_plays, raw_rosters
 def built_tables(
     spark: SparkSession, folder: str, root: str | None = None, batch: Batch | None = None
 ) -> dict[str, DataFrame]:
-    """A full build under ``root`` (a fresh folder by default); the fourth-down minimum
-    is reported by the checks rather than failing the build."""
-    return build_all(
-        spark, raw_plays(spark, folder), raw_rosters(spark, folder),
-        root or new_workspace(spark, "quality"), batch, min_fourth_downs=0,
-    )
+    """The tables of a full build of the raw delivery in ``folder``.
+
+    Without ``root`` the session's latest full build of the same delivery is
+    reused when there is one; otherwise a full build is run under ``root`` (a
+    fresh folder by default). The fourth-down minimum is reported by the checks
+    rather than failing the build.
+    """
+    if root is None and batch is None:
+        found = recall_build(spark, folder)
+        if found is not None:
+            return found
+    root = root or new_workspace(spark, "quality")
+    tables = build_all(spark, raw_plays(spark, folder), raw_rosters(spark, folder), root, batch, min_fourth_downs=0)
+    remember_build(spark, folder, root, tables)
+    return tables
 
 
 def quality_not_null(spark: SparkSession, folder: str) -> DataFrame:

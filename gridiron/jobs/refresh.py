@@ -33,9 +33,13 @@ class RefreshStopped(RuntimeError):
     """Raised to stop a refresh part-way, as a lost driver would."""
 
 
-def _built(spark: SparkSession, folder: str, root: str | None) -> str:
+def _built(spark: SparkSession, folder: str, root: str | None, targets: list[str] | None = None) -> str:
+    """The stored state a refresh starts from: a full build (or the tables it refreshes)."""
     root = root or new_workspace(spark, "refresh")
-    build_all(spark, raw_plays(spark, folder), raw_rosters(spark, folder), root, Batch(), min_fourth_downs=0)
+    build_all(
+        spark, raw_plays(spark, folder), raw_rosters(spark, folder), root, Batch(),
+        min_fourth_downs=0, targets=targets,
+    )
     return root
 
 
@@ -50,7 +54,7 @@ def incremental_refresh_plays(
     spark: SparkSession, folder: str, root: str | None = None, batch: Batch | None = None
 ) -> DataFrame:
     """Upsert the last 30 days of re-delivered plays into staged plays and plays."""
-    root = _built(spark, folder, root)
+    root = _built(spark, folder, root, ["plays"])
     plays = refresh_plays(spark, raw_redelivery(spark, folder), root, AS_OF, batch or Batch(), LOOKBACK_DAYS)
     return plays.select(*STAGED_PLAY_SUMMARY, "batch_id", "batch_ts")
 
@@ -59,7 +63,7 @@ def incremental_refresh_games(
     spark: SparkSession, folder: str, root: str | None = None, batch: Batch | None = None
 ) -> DataFrame:
     """Upsert games rolled up again from refreshed plays of the window."""
-    root = _built(spark, folder, root)
+    root = _built(spark, folder, root, ["plays", "games"])
     batch = batch or Batch()
     refresh_plays(spark, raw_redelivery(spark, folder), root, AS_OF, batch, LOOKBACK_DAYS)
     games = refresh_games(spark, root, cutoff_date(AS_OF, LOOKBACK_DAYS), batch)
@@ -96,7 +100,7 @@ def refresh_restart_after_stop(
     The second run finds the first run's complete staging and replaces every
     touched partition again, so the result equals one uninterrupted run.
     """
-    root = _built(spark, folder, root)
+    root = _built(spark, folder, root, ["plays"])
     batch = batch or Batch()
     redelivery = raw_redelivery(spark, folder)
 

@@ -17,128 +17,128 @@ from gridiron.plans.warehouse import Warehouse
 
 def season_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Games, plays, points, field-goal and fourth-down rates per season and type."""
-    w = Warehouse(spark, folder)
+    w = Warehouse.shared(spark, folder)
     return reports.season_summary(w.distinct_plays, w.games, w.field_goals, w.fourth_downs)
 
 
 def home_field_advantage_by_season(spark: SparkSession, folder: str) -> DataFrame:
     """Home win share and mean home margin per season and type."""
-    return reports.home_field_advantage(Warehouse(spark, folder).game_rollup)
+    return reports.home_field_advantage(Warehouse.shared(spark, folder).game_rollup)
 
 
 def team_season_records(spark: SparkSession, folder: str) -> DataFrame:
     """Won-lost records and points for and against per team, season and type."""
-    return reports.team_season_records(Warehouse(spark, folder).game_rollup)
+    return reports.team_season_records(Warehouse.shared(spark, folder).game_rollup)
 
 
 def turnover_summary_team_season(spark: SparkSession, folder: str) -> DataFrame:
     """Turnovers committed and forced per team and season."""
-    return reports.turnover_summary(Warehouse(spark, folder).distinct_plays)
+    return reports.turnover_summary(Warehouse.shared(spark, folder).distinct_plays)
 
 
 def penalty_summary_team_season(spark: SparkSession, folder: str) -> DataFrame:
     """Penalties and penalty yards per penalised team, season and penalty type."""
-    return reports.penalty_summary(Warehouse(spark, folder).distinct_plays)
+    return reports.penalty_summary(Warehouse.shared(spark, folder).distinct_plays)
 
 
 def red_zone_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     """Touchdown share of red-zone drives per offense and season."""
-    return reports.red_zone_efficiency(Warehouse(spark, folder).distinct_plays)
+    return reports.red_zone_efficiency(Warehouse.shared(spark, folder).distinct_plays)
 
 
 def third_down_conversion_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Third-down conversion rate per offense and season."""
-    return reports.third_down_rates(Warehouse(spark, folder).distinct_plays)
+    return reports.third_down_rates(Warehouse.shared(spark, folder).distinct_plays)
 
 
 def drive_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per drive with plays, yards, clock and result."""
-    return reports.drive_summary(Warehouse(spark, folder).distinct_plays)
+    return reports.drive_summary(Warehouse.shared(spark, folder).distinct_plays)
 
 
 def top_plays_by_yards(spark: SparkSession, folder: str) -> DataFrame:
     """The ten longest scrimmage gains of each season."""
-    return reports.top_plays_by_yards(Warehouse(spark, folder).distinct_plays)
+    return reports.top_plays_by_yards(Warehouse.shared(spark, folder).distinct_plays)
 
 
 def top_pass_connections(spark: SparkSession, folder: str) -> DataFrame:
     """The ten passer-receiver pairs with the most completions in each season."""
-    return reports.top_pass_connections(Warehouse(spark, folder).distinct_plays)
+    return reports.top_pass_connections(Warehouse.shared(spark, folder).distinct_plays)
 
 
 def player_season_passing(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.player_season_passing(Warehouse(spark, folder).distinct_plays)
+    return reports.player_season_passing(Warehouse.shared(spark, folder).distinct_plays)
 
 
 def player_season_receiving(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.player_season_receiving(Warehouse(spark, folder).distinct_plays)
+    return reports.player_season_receiving(Warehouse.shared(spark, folder).distinct_plays)
 
 
 def player_season_rushing(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.player_season_rushing(Warehouse(spark, folder).distinct_plays)
+    return reports.player_season_rushing(Warehouse.shared(spark, folder).distinct_plays)
 
 
 def defensive_player_season(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.defensive_player_season(Warehouse(spark, folder).distinct_plays)
+    return reports.defensive_player_season(Warehouse.shared(spark, folder).distinct_plays)
 
 
 def game_team_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Scrimmage plays, yards, first downs, turnovers and penalties per game and offense."""
-    return reports.game_team_stats(Warehouse(spark, folder).distinct_plays)
+    return reports.game_team_stats(Warehouse.shared(spark, folder).distinct_plays)
 
 
 def kicker_season_field_goals(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.kicker_season_field_goals(Warehouse(spark, folder).field_goals)
+    return reports.kicker_season_field_goals(Warehouse.shared(spark, folder).field_goals)
 
 
 def field_goal_rates_by_distance(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.field_goal_rates_by_distance(Warehouse(spark, folder).field_goals)
+    return reports.field_goal_rates_by_distance(Warehouse.shared(spark, folder).field_goals)
 
 
 def fourth_down_rates_by_distance(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.fourth_down_rates_by_distance(Warehouse(spark, folder).fourth_downs)
+    return reports.fourth_down_rates_by_distance(Warehouse.shared(spark, folder).fourth_downs)
 
 
 def team_fourth_down_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.team_fourth_down_rates(Warehouse(spark, folder).fourth_downs)
+    return reports.team_fourth_down_rates(Warehouse.shared(spark, folder).fourth_downs)
 
 
 def roster_position_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Roster head count per season and team by position group."""
-    return reports.roster_position_pivot(Warehouse(spark, folder).team_players)
+    return reports.roster_position_pivot(Warehouse.shared(spark, folder).team_players)
 
 
 def player_career_spans(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.player_career_spans(Warehouse(spark, folder).team_players)
+    return reports.player_career_spans(Warehouse.shared(spark, folder).team_players)
 
 
 def player_multi_team_seasons(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.player_multi_team_seasons(Warehouse(spark, folder).team_players)
+    return reports.player_multi_team_seasons(Warehouse.shared(spark, folder).team_players)
 
 
 def scoring_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Every play after which a game's score changed."""
-    return progression.scoring_plays(Warehouse(spark, folder).distinct_plays)
+    return progression.scoring_plays(Warehouse.shared(spark, folder).distinct_plays)
 
 
 def lead_changes_per_game(spark: SparkSession, folder: str) -> DataFrame:
-    return progression.lead_changes(Warehouse(spark, folder).distinct_plays)
+    return progression.lead_changes(Warehouse.shared(spark, folder).distinct_plays)
 
 
 def quarter_scoring_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Points per game and team in each quarter."""
-    w = Warehouse(spark, folder)
+    w = Warehouse.shared(spark, folder)
     return progression.quarter_scoring_pivot(w.distinct_plays, w.game_rollup)
 
 
 def team_ratings_least_squares(spark: SparkSession, folder: str) -> DataFrame:
     """Per-season team ratings that best explain regular-season margins."""
-    return ratings.team_ratings_least_squares(Warehouse(spark, folder).games)
+    return ratings.team_ratings_least_squares(Warehouse.shared(spark, folder).games)
 
 
 def elo_team_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """End-of-season Elo ratings per team."""
-    return ratings.elo_team_ratings(Warehouse(spark, folder).games)
+    return ratings.elo_team_ratings(Warehouse.shared(spark, folder).games)
 
 
 # Reference SQL (DuckDB) for the jobs above.

@@ -25,7 +25,7 @@ from gridiron.operators.tables import (
     team_players_table,
     teams_table,
 )
-from gridiron.plans.build import BUILD_ORDER, Batch, build_all, require_rows
+from gridiron.plans.build import BUILD_ORDER, Batch, build_all, remember_build, require_rows
 from gridiron.plans.storage import new_workspace, store
 from gridiron.sources.tables import raw_plays, raw_rosters
 
@@ -121,11 +121,15 @@ def build_team_players_table(
 def _stored_plays_and_dates(
     spark: SparkSession, folder: str, root: str, batch: Batch
 ) -> tuple[DataFrame, DataFrame]:
+    """Stored staged plays and the calendar built from them.
+
+    The modelling tables read only staged columns, so the staged table stands in
+    for the play fact table (the same rows without audit columns).
+    """
     staged = store(spark, staged_plays(spark, folder), root, "stg_play_by_play")
-    plays = store(spark, plays_table(staged, batch.batch_id, batch.batch_ts), root, "plays")
     games = store(spark, games_table(staged, batch.batch_id, batch.batch_ts), root, "games")
     dates = store(spark, dates_table(games, batch.batch_id, batch.batch_ts), root, "dates")
-    return plays, dates
+    return staged, dates
 
 
 def build_field_goals_table(
@@ -157,7 +161,9 @@ def full_build_all_tables(
     spark: SparkSession, folder: str, root: str | None = None, batch: Batch | None = None
 ) -> DataFrame:
     """Build all ten tables from scratch and report each one's stored row count."""
-    tables = build_all(spark, raw_plays(spark, folder), raw_rosters(spark, folder), _root(spark, root), batch)
+    root = _root(spark, root)
+    tables = build_all(spark, raw_plays(spark, folder), raw_rosters(spark, folder), root, batch)
+    remember_build(spark, folder, root, tables)
     counts = [(name, tables[name].count()) for name in BUILD_ORDER]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

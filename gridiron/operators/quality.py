@@ -128,10 +128,18 @@ def check_season_range(
 def check_references(
     tables: Mapping[str, DataFrame], declared: list[tuple[str, str, str, str]] = REFERENCES
 ) -> DataFrame:
-    """Child rows whose non-NULL key equals no parent value (exact match)."""
+    """Child rows whose non-NULL key equals no parent value (exact match).
+
+    Child values are counted per distinct value first (combined map-side), so a
+    value carried by a large share of the rows, such as a busy franchise code,
+    reaches the join as one row rather than as a hot partition.
+    """
     parts = []
     for child, ccol, parent, pcol in declared:
-        values = tables[child].select(F.col(ccol).alias("v")).where(F.col("v").isNotNull())
+        values = (
+            tables[child].select(F.col(ccol).alias("v")).where(F.col("v").isNotNull())
+            .groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+        )
         keys = tables[parent].select(F.col(pcol).alias("v")).where(F.col("v").isNotNull()).distinct()
         orphans = values.join(keys, "v", "left_anti")
         parts.append(orphans.agg(
@@ -139,7 +147,7 @@ def check_references(
             F.lit(ccol).alias("child_column"),
             F.lit(parent).alias("parent_table"),
             F.lit(pcol).alias("parent_column"),
-            F.count(F.lit(1)).cast("long").alias("failing_rows"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("failing_rows"),
         ))
     spark = next(iter(tables.values())).sparkSession
     return _union(

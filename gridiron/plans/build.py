@@ -33,6 +33,8 @@ from gridiron.operators.tables import (
     teams_table,
 )
 from gridiron.plans.storage import store
+from gridiron.plans.upsert import path_exists
+from gridiron.sources.tables import delivery_signature
 
 # Tables of a full build, in the order they are written.
 BUILD_ORDER = [
@@ -62,34 +64,89 @@ def require_rows(df: DataFrame, table: str, minimum: int) -> int:
     return n
 
 
+# Tables each table is built from.
+DEPENDS_ON: dict[str, list[str]] = {
+    "stg_play_by_play": [],
+    "stg_rosters": ["stg_play_by_play"],
+    "plays": ["stg_play_by_play"],
+    "games": ["stg_play_by_play"],
+    "dates": ["games"],
+    "teams": ["stg_play_by_play"],
+    "players": ["stg_rosters"],
+    "teams_players": ["stg_rosters"],
+    "xa_field_goals": ["plays", "dates"],
+    "xa_fourth_downs": ["plays", "dates"],
+}
+
+
+def with_dependencies(targets: Iterable[str]) -> set[str]:
+    """The targets and every table they are built from."""
+    needed: set[str] = set()
+    stack = list(targets)
+    while stack:
+        table = stack.pop()
+        if table not in needed:
+            needed.add(table)
+            stack.extend(DEPENDS_ON[table])
+    return needed
+
+
 def build_all(
     spark: SparkSession,
     raw_plays: DataFrame,
-    raw_rosters: DataFrame,
+    raw_rosters: DataFrame | None,
     root: str,
     batch: Batch | None = None,
     seasons: Iterable[int] = range(FIRST_SEASON, CURRENT_SEASON + 1),
     min_fourth_downs: int = MIN_FOURTH_DOWN_ROWS,
+    targets: Iterable[str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Build all ten tables from scratch under ``root``; existing tables are replaced.
+    """Build tables from scratch under ``root``; existing tables are replaced.
 
+    All ten by default, or only ``targets`` and the tables they are built from.
     Returns each stored table, read back from its files.
     """
     batch = batch or Batch()
     seasons = list(seasons)
     bid, bts = batch.batch_id, batch.batch_ts
+    wanted = with_dependencies(targets if targets is not None else BUILD_ORDER)
+    steps = {
+        "stg_play_by_play": lambda t: stage_plays(raw_plays, seasons),
+        "stg_rosters": lambda t: staged_rosters(stage_rosters_typed(raw_rosters, seasons), t["stg_play_by_play"]),
+        "plays": lambda t: plays_table(t["stg_play_by_play"], bid, bts),
+        "games": lambda t: games_table(t["stg_play_by_play"], bid, bts),
+        "dates": lambda t: dates_table(t["games"], bid, bts),
+        "teams": lambda t: teams_table(t["stg_play_by_play"], bid, bts),
+        "players": lambda t: players_table(t["stg_rosters"], bid, bts),
+        "teams_players": lambda t: team_players_table(t["stg_rosters"], bid, bts),
+        "xa_field_goals": lambda t: field_goals_table(t["plays"], t["dates"]),
+        "xa_fourth_downs": lambda t: fourth_downs_table(t["plays"], t["dates"]),
+    }
     out: dict[str, DataFrame] = {}
-    out["stg_play_by_play"] = staged = store(spark, stage_plays(raw_plays, seasons), root, "stg_play_by_play")
-    rosters = staged_rosters(stage_rosters_typed(raw_rosters, seasons), staged)
-    out["stg_rosters"] = rosters = store(spark, rosters, root, "stg_rosters")
-    out["plays"] = plays = store(spark, plays_table(staged, bid, bts), root, "plays")
-    out["games"] = games = store(spark, games_table(staged, bid, bts), root, "games")
-    out["dates"] = dates = store(spark, dates_table(games, bid, bts), root, "dates")
-    out["teams"] = store(spark, teams_table(staged, bid, bts), root, "teams")
-    out["players"] = store(spark, players_table(rosters, bid, bts), root, "players")
-    out["teams_players"] = store(spark, team_players_table(rosters, bid, bts), root, "teams_players")
-    out["xa_field_goals"] = store(spark, field_goals_table(plays, dates), root, "xa_field_goals")
-    out["xa_fourth_downs"] = fd = store(spark, fourth_downs_table(plays, dates), root, "xa_fourth_downs")
-    if min_fourth_downs:
-        require_rows(fd, "xa_fourth_downs", min_fourth_downs)
+    for table in BUILD_ORDER:
+        if table in wanted:
+            out[table] = store(spark, steps[table](out), root, table)
+    if min_fourth_downs and "xa_fourth_downs" in out:
+        require_rows(out["xa_fourth_downs"], "xa_fourth_downs", min_fourth_downs)
     return out
+
+
+# The latest full build per session and raw delivery: (root, stored tables).
+_BUILDS: dict[tuple, tuple[str, dict[str, DataFrame]]] = {}
+
+
+def _delivery_key(spark: SparkSession, folder: str) -> tuple:
+    return (spark.sparkContext.applicationId, folder.rstrip("/"), delivery_signature(spark, folder))
+
+
+def remember_build(spark: SparkSession, folder: str, root: str, tables: dict[str, DataFrame]) -> None:
+    """Record a finished full build so that checks on the same delivery can read it."""
+    _BUILDS[_delivery_key(spark, folder)] = (root, tables)
+
+
+def recall_build(spark: SparkSession, folder: str) -> dict[str, DataFrame] | None:
+    """The session's latest full build of this exact delivery, if its files still exist."""
+    found = _BUILDS.get(_delivery_key(spark, folder))
+    if found is None or not path_exists(spark, found[0]):
+        return None
+    return found[1]

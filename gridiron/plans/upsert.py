@@ -30,8 +30,9 @@ from pyspark.sql.types import StructType
 from gridiron.operators.joins import join_bounded
 from gridiron.plans.storage import PARTITION_COLUMN, read_table
 
-# Batches with at most this many keys are broadcast to the stored side's tasks.
-MAX_BROADCAST_KEYS = 5_000_000
+# Batches with at most this many keys (about 50 MB of play keys) are broadcast to
+# the stored side's tasks; larger batches are joined by shuffling both sides.
+MAX_BROADCAST_KEYS = 1_000_000
 # Partitions replaced per commit; each commit is one Spark job.
 PARTITIONS_PER_COMMIT = 64
 

@@ -1,11 +1,13 @@
-"""Lazily built tables for one run of reports over the raw sources.
-
-A report asks for the tables it reads; each is built once per run. Small derived
-tables that later steps join or count (games, the calendar, the field-goal and
-fourth-down tables, rosters) are stored under the run's root and read back, so
-their lineage is cut and a lost executor never forces a rebuild from raw files.
-Staged plays stay a plan over the raw table unless ``store_staged`` is set: a
-report reading them once gains nothing from writing 211 columns first.
+"""Lazily built tables for reports over the raw sources.
+
+A report asks for the tables it reads; each is built once. Derived tables that
+later steps join or count (games, the calendar, the field-goal and fourth-down
+tables, rosters) are stored under the warehouse root and read back, so their
+lineage is cut and a lost executor never forces a rebuild from raw files. With
+``store_staged`` the staged plays and their distinct rows are stored as well;
+:meth:`Warehouse.shared` keeps one such warehouse per session and raw delivery,
+so a series of reports types the raw plays once, as reports over a built
+warehouse would.
 """
 
 from __future__ import annotations
@@ -27,10 +29,29 @@ from gridiron.operators.tables import (
 )
 from gridiron.plans.build import Batch
 from gridiron.plans.storage import new_workspace, store
-from gridiron.sources.tables import raw_game_feed, raw_plays, raw_rosters
+from gridiron.plans.upsert import path_exists
+from gridiron.sources.tables import delivery_signature, raw_game_feed, raw_plays, raw_rosters
+
+
+_SHARED: dict[tuple, Warehouse] = {}
 
 
 class Warehouse:
+    @classmethod
+    def shared(cls, spark: SparkSession, folder: str) -> Warehouse:
+        """The session's warehouse for this raw delivery, created on first use.
+
+        Reports over the same delivery in one session then read the tables an
+        earlier report stored instead of staging the raw files again. A changed
+        delivery (any file added, removed, resized or rewritten) gets a new one.
+        """
+        key = (spark.sparkContext.applicationId, folder.rstrip("/"), delivery_signature(spark, folder))
+        found = _SHARED.get(key)
+        if found is None or ("root" in found.__dict__ and not path_exists(spark, found.root)):
+            found = cls(spark, folder, store_staged=True)
+            _SHARED[key] = found
+        return found
+
     def __init__(
         self,
         spark: SparkSession,
@@ -71,7 +92,9 @@ class Warehouse:
 
     @cached_property
     def distinct_plays(self) -> DataFrame:
-        return distinct_plays(self.staged)
+        """Distinct staged plays; stored too when staged plays are, since many reports read them."""
+        rows = distinct_plays(self.staged)
+        return self._store(rows, "stg_play_by_play_distinct") if self.store_staged else rows
 
     @cached_property
     def game_rollup(self) -> DataFrame:

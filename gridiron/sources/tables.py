@@ -39,3 +39,25 @@ def raw_rosters(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_game_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_source(spark, folder, GAME_FEED)
+
+
+def delivery_signature(spark: SparkSession, folder: str) -> tuple[str, ...]:
+    """Every raw file under the folder's sources with its size and modification time.
+
+    Two equal signatures mean the same delivery, so tables built from one can be
+    reused for the other.
+    """
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    entries = []
+    for name in (PLAYS, REDELIVERY, ROSTERS, GAME_FEED):
+        path = jvm.org.apache.hadoop.fs.Path(source_path(folder, name))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            entries.append(f"{name}:absent")
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return tuple(sorted(entries))
