@@ -14,12 +14,7 @@ from pyspark.sql import functions as F
 
 from gridiron.functions import franchise_code, int_or_zero, is_decimal_text, row_fingerprint, surrogate_key
 from gridiron.operators.identity import is_malformed_id
-from gridiron.operators.staging import (
-    PLAYER_ID_NAME_PAIRS,
-    RAW_INTEGER_COLUMNS,
-    STAGED_PLAY_COLUMNS,
-    type_plays,
-)
+from gridiron.operators.staging import PLAYER_ID_NAME_PAIRS, RAW_INTEGER_COLUMNS, STAGED_PLAY_COLUMNS
 
 FP = "_row_fp"
 
