@@ -450,3 +450,43 @@ QUARTER_PIVOT_SQL = q.with_tables(_SCORES_SQL + """
         COALESCE(q1, 0) + COALESCE(q2, 0) + COALESCE(q3, 0) + COALESCE(q4, 0) + COALESCE(overtime, 0) AS total
     FROM teams t LEFT JOIN agg a USING (game_id, side)
 """)
+
+
+def player_game_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Per game and player: passing, rushing and receiving production."""
+    return reports.player_game_log(Warehouse.shared(spark, folder).distinct_plays)
+
+
+PLAYER_GAME_LOG_SQL = q.with_staged("""
+    , credits AS (
+        SELECT game_id, season_nbr, game_date, passer_player_id AS player_id,
+            passer_player_name AS player_name,
+            CAST(is_pass_attempt AND NOT is_sack AS INT) AS pass_attempts,
+            CAST(is_complete_pass AS INT) AS completions,
+            CASE WHEN is_complete_pass THEN yards_gained ELSE 0 END AS passing_yards,
+            CAST(is_pass_touchdown AS INT) AS passing_tds,
+            0 AS carries, 0 AS rushing_yards, 0 AS rushing_tds,
+            0 AS targets, 0 AS receptions, 0 AS receiving_yards, 0 AS receiving_tds
+        FROM dstg WHERE passer_player_id IS NOT NULL
+        UNION ALL
+        SELECT game_id, season_nbr, game_date, rusher_player_id, rusher_player_name, 0, 0, 0, 0,
+            CAST(is_rush_attempt AS INT), CASE WHEN is_rush_attempt THEN yards_gained ELSE 0 END,
+            CAST(is_rush_touchdown AS INT), 0, 0, 0, 0
+        FROM dstg WHERE rusher_player_id IS NOT NULL
+        UNION ALL
+        SELECT game_id, season_nbr, game_date, receiver_player_id, receiver_player_name, 0, 0, 0, 0,
+            0, 0, 0, CAST(is_pass_attempt AS INT), CAST(is_complete_pass AS INT),
+            CASE WHEN is_complete_pass THEN yards_gained ELSE 0 END, CAST(is_pass_touchdown AS INT)
+        FROM dstg WHERE receiver_player_id IS NOT NULL
+    )
+    SELECT game_id, player_id, max(season_nbr) AS season_nbr, max(game_date) AS game_date,
+        max(player_name) AS player_name,
+        sum(pass_attempts) AS pass_attempts, sum(completions) AS completions,
+        sum(passing_yards) AS passing_yards, sum(passing_tds) AS passing_tds,
+        sum(carries) AS carries, sum(rushing_yards) AS rushing_yards, sum(rushing_tds) AS rushing_tds,
+        sum(targets) AS targets, sum(receptions) AS receptions,
+        sum(receiving_yards) AS receiving_yards, sum(receiving_tds) AS receiving_tds,
+        sum(rushing_yards) + sum(receiving_yards) AS scrimmage_yards,
+        sum(passing_tds) + sum(rushing_tds) + sum(receiving_tds) AS touchdowns
+    FROM credits GROUP BY game_id, player_id
+""")

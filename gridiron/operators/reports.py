@@ -455,3 +455,73 @@ def player_multi_team_seasons(team_players: DataFrame) -> DataFrame:
         .where(F.col("n_teams") >= 2)
         .select("season_nbr", "player_id", "player_name", "n_teams", "teams")
     )
+
+
+def player_game_log(plays: DataFrame) -> DataFrame:
+    """Per game and player: passing, rushing and receiving production.
+
+    Each play credits its passer, rusher and receiver (when present) in one
+    exploded row per role, so a single partially aggregated grouping by game and
+    player produces the log.
+    """
+    zero = F.lit(0).cast("long")
+    one = F.lit(1).cast("long")
+    yards = F.col("yards_gained")
+    complete = F.col("is_complete_pass")
+
+    def credit(role: str, **measures: Column) -> Column:
+        fields = {
+            "pass_attempts": zero, "completions": zero, "passing_yards": zero, "passing_tds": zero,
+            "carries": zero, "rushing_yards": zero, "rushing_tds": zero,
+            "targets": zero, "receptions": zero, "receiving_yards": zero, "receiving_tds": zero,
+        }
+        fields.update(measures)
+        return F.struct(
+            F.col(f"{role}_player_id").alias("player_id"),
+            F.col(f"{role}_player_name").alias("player_name"),
+            *[c.cast("long").alias(name) for name, c in fields.items()],
+        )
+
+    def flag(cond: Column) -> Column:
+        return F.when(cond, one).otherwise(zero)
+
+    roles = F.array(
+        credit(
+            "passer",
+            pass_attempts=flag(F.col("is_pass_attempt") & ~F.col("is_sack")),
+            completions=flag(complete),
+            passing_yards=F.when(complete, yards).otherwise(zero),
+            passing_tds=flag(F.col("is_pass_touchdown")),
+        ),
+        credit(
+            "rusher",
+            carries=flag(F.col("is_rush_attempt")),
+            rushing_yards=F.when(F.col("is_rush_attempt"), yards).otherwise(zero),
+            rushing_tds=flag(F.col("is_rush_touchdown")),
+        ),
+        credit(
+            "receiver",
+            targets=flag(F.col("is_pass_attempt")),
+            receptions=flag(complete),
+            receiving_yards=F.when(complete, yards).otherwise(zero),
+            receiving_tds=flag(F.col("is_pass_touchdown")),
+        ),
+    )
+    credited = plays.select(
+        "game_id", "season_nbr", "game_date",
+        F.explode(F.filter(roles, lambda r: r["player_id"].isNotNull())).alias("r"),
+    ).select("game_id", "season_nbr", "game_date", "r.*")
+    measures = [
+        "pass_attempts", "completions", "passing_yards", "passing_tds", "carries", "rushing_yards",
+        "rushing_tds", "targets", "receptions", "receiving_yards", "receiving_tds",
+    ]
+    out = credited.groupBy("game_id", "player_id").agg(
+        F.max("season_nbr").alias("season_nbr"),
+        F.max("game_date").alias("game_date"),
+        F.max("player_name").alias("player_name"),
+        *[F.sum(m).cast("long").alias(m) for m in measures],
+    )
+    return out.withColumns({
+        "scrimmage_yards": F.col("rushing_yards") + F.col("receiving_yards"),
+        "touchdowns": F.col("passing_tds") + F.col("rushing_tds") + F.col("receiving_tds"),
+    })

@@ -31,6 +31,7 @@ CASES = [
     (R.scoring_plays, R.SCORING_PLAYS_SQL),
     (R.lead_changes_per_game, R.LEAD_CHANGES_SQL),
     (R.quarter_scoring_pivot, R.QUARTER_PIVOT_SQL),
+    (R.player_game_log, R.PLAYER_GAME_LOG_SQL),
 ]
 
 
