@@ -121,12 +121,14 @@ def build_team_players_table(
 def _stored_plays_and_dates(
     spark: SparkSession, folder: str, root: str, batch: Batch
 ) -> tuple[DataFrame, DataFrame]:
-    """Stored staged plays and the calendar built from them.
+    """Staged plays (as a plan) and the stored calendar built from them.
 
-    The modelling tables read only staged columns, so the staged table stands in
-    for the play fact table (the same rows without audit columns).
+    The modelling tables read a few staged columns, so the staged plan stands in
+    for the play fact table (the same rows without audit columns) and Spark types
+    only those columns; games and the calendar are stored, since the calendar is
+    counted before it is broadcast.
     """
-    staged = store(spark, staged_plays(spark, folder), root, "stg_play_by_play")
+    staged = staged_plays(spark, folder)
     games = store(spark, games_table(staged, batch.batch_id, batch.batch_ts), root, "games")
     dates = store(spark, dates_table(games, batch.batch_id, batch.batch_ts), root, "dates")
     return staged, dates

@@ -135,12 +135,17 @@ def check_references(
     reaches the join as one row rather than as a hot partition.
     """
     parts = []
+    counted: dict[str, DataFrame] = {}
+    for child in dict.fromkeys(c for c, _, _, _ in declared):
+        cols = list(dict.fromkeys(cc for c, cc, _, _ in declared if c == child))
+        # One pass over the child table counts the values of all its key columns.
+        stacked = tables[child].select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v")) for c in cols
+        ])).alias("s")).select("s.k", "s.v")
+        counted[child] = stacked.where(F.col("v").isNotNull()).groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
     for child, ccol, parent, pcol in declared:
-        values = (
-            tables[child].select(F.col(ccol).alias("v")).where(F.col("v").isNotNull())
-            .groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-        )
-        keys = tables[parent].select(F.col(pcol).alias("v")).where(F.col("v").isNotNull()).distinct()
+        values = counted[child].where(F.col("k") == ccol).select("v", "n")
+        keys = tables[parent].select(F.col(pcol).cast("string").alias("v")).where(F.col("v").isNotNull()).distinct()
         orphans = values.join(keys, "v", "left_anti")
         parts.append(orphans.agg(
             F.lit(child).alias("child_table"),
@@ -168,24 +173,46 @@ def check_row_counts(tables: Mapping[str, DataFrame], minimums: Mapping[str, int
     return _union(spark, parts, "table_name string, failing bigint")
 
 
+def _table_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Not-NULL, season-range and row-count checks, one aggregation per table.
+
+    Each table is read once for all of its column-level checks.
+    """
+    parts = []
+    for table in dict.fromkeys([*NOT_NULL, *SEASON_RANGE_TABLES, *MIN_ROWS]):
+        aggs, rows = [], []
+        for i, c in enumerate(NOT_NULL.get(table, [])):
+            aggs.append(F.count_if(F.col(c).isNull()).cast("long").alias(f"n{i}"))
+            rows.append((c, "not_null", F.col(f"n{i}")))
+        if table in SEASON_RANGE_TABLES:
+            s = F.col("season_nbr")
+            out_of_range = s.isNotNull() & ((s < FIRST_RECORDED_SEASON) | (s > CURRENT_SEASON))
+            aggs.append(F.count_if(out_of_range).cast("long").alias("season_out"))
+            rows.append(("season_nbr", "season_range", F.col("season_out")))
+        if table in MIN_ROWS:
+            aggs.append(F.count(F.lit(1)).alias("row_count"))
+            rows.append(("*", "row_count", F.when(F.col("row_count") < MIN_ROWS[table], 1).otherwise(0)))
+        wide = tables[table].agg(*aggs)
+        parts.append(wide.select(F.explode(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
+                     F.lit(check).alias("check_name"), value.cast("long").alias("failing"))
+            for col, check, value in rows
+        ])).alias("r")).select("r.*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every declared check as one row: table, column, check, failures, passed."""
-    nn = check_not_null(tables).select(
-        "table_name", "column_name", F.lit("not_null").alias("check_name"), F.col("failing_rows").alias("failing")
-    )
+    profiles = _table_profiles(tables)
     uq = check_unique(tables).select(
         "table_name", "column_name", F.lit("unique").alias("check_name"), F.col("failing_values").alias("failing")
     )
-    sr = check_season_range(tables).select(
-        "table_name", F.lit("season_nbr").alias("column_name"), F.lit("season_range").alias("check_name"),
-        F.col("failing_rows").alias("failing"),
-    )
     rf = check_references(tables).select(
         F.col("child_table").alias("table_name"), F.col("child_column").alias("column_name"),
         F.lit("relationship").alias("check_name"), F.col("failing_rows").alias("failing"),
     )
-    rc = check_row_counts(tables).select(
-        "table_name", F.lit("*").alias("column_name"), F.lit("row_count").alias("check_name"), "failing"
-    )
-    out = nn.unionByName(uq).unionByName(sr).unionByName(rf).unionByName(rc)
+    out = profiles.unionByName(uq).unionByName(rf)
     return out.withColumn("passed", F.col("failing") == 0)
