@@ -16,13 +16,20 @@ def score_after_each_play(plays: DataFrame) -> DataFrame:
     Copies of a play with equal scores collapse to one row; the score before the
     first play of a game is 0-0.
     """
-    scores = plays.groupBy("game_id", "play_id", "total_home_score", "total_away_score").agg(
+    # One shuffle by game serves the grouping and both windows below; copies of a
+    # play are rare, so a map-side combine would save little.
+    scores = plays.repartition("game_id").groupBy("game_id", "play_id", "total_home_score", "total_away_score").agg(
         F.max("home_team_code").alias("home_team_code"),
         F.max("away_team_code").alias("away_team_code"),
+        F.max("quarter").alias("quarter"),
     )
     w = Window.partitionBy("game_id").orderBy("play_id", "total_home_score", "total_away_score")
+    # A play's quarter over all its copies; the per-game partitioning already
+    # clusters every copy of a play, so this window needs no further shuffle.
+    play = Window.partitionBy("game_id", "play_id")
     return scores.select(
         "game_id", "play_id", "home_team_code", "away_team_code",
+        F.max("quarter").over(play).alias("quarter"),
         F.coalesce(F.lag("total_home_score").over(w), F.lit(0)).cast("long").alias("home_before"),
         F.coalesce(F.lag("total_away_score").over(w), F.lit(0)).cast("long").alias("away_before"),
         F.col("total_home_score").alias("home_after"),
@@ -30,8 +37,11 @@ def score_after_each_play(plays: DataFrame) -> DataFrame:
     )
 
 
-def scoring_plays(plays: DataFrame) -> DataFrame:
-    """Every play after which the game's score changed, with the score before and after."""
+def scoring_plays(plays: DataFrame, with_quarter: bool = False) -> DataFrame:
+    """Every play after which the game's score changed, with the score before and after.
+
+    With ``with_quarter`` the play's quarter (equal for all copies of a play) is kept.
+    """
     s = score_after_each_play(plays)
     changed = (F.col("home_after") != F.col("home_before")) | (F.col("away_after") != F.col("away_before"))
     points = (F.col("home_after") + F.col("away_after")) - (F.col("home_before") + F.col("away_before"))
@@ -39,10 +49,11 @@ def scoring_plays(plays: DataFrame) -> DataFrame:
         F.when(F.col("home_after") > F.col("home_before"), F.col("home_team_code"))
         .when(F.col("away_after") > F.col("away_before"), F.col("away_team_code"))
     )
-    return s.where(changed).select(
+    cols = [
         "game_id", "play_id", "home_before", "away_before", "home_after", "away_after",
         points.alias("points"), scorer.alias("scoring_team_code"),
-    )
+    ]
+    return s.where(changed).select(*cols, *(["quarter"] if with_quarter else []))
 
 
 def lead_changes(plays: DataFrame) -> DataFrame:
@@ -81,8 +92,7 @@ def quarter_scoring_pivot(plays: DataFrame, games: DataFrame) -> DataFrame:
     The rise in each side's score on scoring plays is credited to the quarter of
     the play; every game's home and away teams get a row, zeros where none.
     """
-    quarter = plays.groupBy("game_id", "play_id").agg(F.max("quarter").alias("quarter"))
-    changes = scoring_plays(plays).join(quarter, ["game_id", "play_id"], "left")
+    changes = scoring_plays(plays, with_quarter=True)
     sides = F.explode(F.array(
         F.struct(F.lit("home").alias("side"), (F.col("home_after") - F.col("home_before")).alias("rise")),
         F.struct(F.lit("away").alias("side"), (F.col("away_after") - F.col("away_before")).alias("rise")),
