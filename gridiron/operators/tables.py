@@ -113,8 +113,12 @@ def dates_rows(games: DataFrame) -> DataFrame:
 
 
 def dates_table(games: DataFrame, batch_id: str, batch_ts: dt.datetime) -> DataFrame:
-    """The calendar, rebuilt from the whole games table, ordered by date."""
-    return with_audit(dates_rows(games), batch_id, batch_ts).orderBy("game_date")
+    """The calendar, rebuilt from the whole games table.
+
+    Rows are sorted by date within each output file; readers wanting one global
+    order sort on read, which spares a range shuffle on every build.
+    """
+    return with_audit(dates_rows(games), batch_id, batch_ts).sortWithinPartitions("game_date")
 
 
 def teams_table(staged: DataFrame, batch_id: str, batch_ts: dt.datetime) -> DataFrame:
@@ -138,7 +142,7 @@ def players_table(rosters: DataFrame, batch_id: str, batch_ts: dt.datetime) -> D
         F.avg("player_height").cast("double").alias("avg_player_height"),
         F.avg("player_weight").cast("double").alias("avg_player_weight"),
     )
-    return with_audit(players, batch_id, batch_ts).orderBy("player_id")
+    return with_audit(players, batch_id, batch_ts).sortWithinPartitions("player_id")
 
 
 ROSTER_TIEBREAK = ["player_name", "position_code", "jersey_number", "player_height", "player_weight"]
@@ -160,7 +164,7 @@ def team_players_table(rosters: DataFrame, batch_id: str, batch_ts: dt.datetime)
         "season_nbr", "player_id", "player_name", "team_code", "position_code",
         "jersey_number", "player_height", "player_weight", "rn",
     )
-    return with_audit(kept, batch_id, batch_ts).orderBy(*keys)
+    return with_audit(kept, batch_id, batch_ts).sortWithinPartitions(*keys)
 
 
 CALENDAR_KEYS = ["game_date", "week_nbr", "season_week_code"]
