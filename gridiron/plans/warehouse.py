@@ -98,7 +98,10 @@ class Warehouse:
 
     @cached_property
     def game_rollup(self) -> DataFrame:
-        """Games without audit columns, not stored."""
+        """Games without audit columns: the stored games table in a shared warehouse,
+        otherwise a rollup of the staged plays."""
+        if self.store_staged:
+            return self.games.drop("batch_id", "batch_ts")
         return game_rollup(self.staged)
 
     @cached_property
