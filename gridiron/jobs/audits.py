@@ -116,7 +116,6 @@ PASS_PAIRS_SQL = q.with_staged("""
     FROM stg GROUP BY 1, 2, 3, 4, 5, 6
 """)
 
-REPAIR_CANDIDATES_SQL = q.with_rosters("SELECT * FROM fixes")
 
 TYPE_GAME_FEED_SQL = f"""
     SELECT {q.int_sql('game_id')} AS game_id,

@@ -1,4 +1,4 @@
-"""Quality jobs: build every table, then run the declared checks on the stored tables."""
+"""Quality jobs: the declared checks on a stored warehouse, or on a fresh full build."""
 
 from __future__ import annotations
 
@@ -6,115 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridiron.jobs import sql_text as q
 from gridiron.operators import quality
-from gridiron.plans.build import Batch, build_all, recall_build, remember_build
-from gridiron.plans.storage import new_workspace
+from gridiron.plans.build import BUILD_ORDER, build_all
+from gridiron.plans.storage import new_workspace, read_table, table_path
 from gridiron.sources.tables import raw_plays, raw_rosters
 
 
-def built_tables(
-    spark: SparkSession, folder: str, root: str | None = None, batch: Batch | None = None
-) -> dict[str, DataFrame]:
-    """The tables of a full build of the raw delivery in ``folder``.
+def warehouse_tables(spark: SparkSession, folder: str, root: str | None = None) -> dict[str, DataFrame]:
+    """The tables stored under ``root`` as they now stand, or those of a fresh full build.
 
-    Without ``root`` the session's latest full build of the same delivery is
-    reused when there is one; otherwise a full build is run under ``root`` (a
-    fresh folder by default). The fourth-down minimum is reported by the checks
-    rather than failing the build.
+    The fourth-down minimum is reported by the checks rather than failing the build.
     """
-    if root is None and batch is None:
-        found = recall_build(spark, folder)
-        if found is not None:
-            return found
-    root = root or new_workspace(spark, "quality")
-    tables = build_all(spark, raw_plays(spark, folder), raw_rosters(spark, folder), root, batch, min_fourth_downs=0)
-    remember_build(spark, folder, root, tables)
-    return tables
+    if root:
+        return {table: read_table(spark, table_path(root, table)) for table in BUILD_ORDER}
+    root = new_workspace(spark, "quality")
+    return build_all(spark, raw_plays(spark, folder), raw_rosters(spark, folder), root, min_fourth_downs=0)
 
 
-def quality_not_null(spark: SparkSession, folder: str) -> DataFrame:
+def quality_not_null(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """NULL counts in each of the 47 columns declared never NULL."""
-    return quality.check_not_null(built_tables(spark, folder))
+    return quality.check_not_null(warehouse_tables(spark, folder, root))
 
 
-def quality_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+def quality_unique_keys(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Repeated values of the declared key of each analysis table."""
-    return quality.check_unique(built_tables(spark, folder))
+    return quality.check_unique(warehouse_tables(spark, folder, root))
 
 
-def quality_season_ranges(spark: SparkSession, folder: str) -> DataFrame:
+def quality_season_ranges(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rows with a season outside 1999 to the current season."""
-    return quality.check_season_range(built_tables(spark, folder))
+    return quality.check_season_range(warehouse_tables(spark, folder, root))
 
 
-def quality_references(spark: SparkSession, folder: str) -> DataFrame:
+def quality_references(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Child rows whose key is missing from the parent table, per declared relationship."""
-    return quality.check_references(built_tables(spark, folder))
+    return quality.check_references(warehouse_tables(spark, folder, root))
 
 
-def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def quality_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """All 70 declared checks with failures and pass or fail."""
-    return quality.quality_report(built_tables(spark, folder))
-
-
-# Reference SQL (DuckDB) for the checks, over the tables as built from the raw views.
-_TABLES_SQL = """
-    , plays AS (SELECT * FROM stg),
-    teams AS (SELECT DISTINCT home_team_code AS team_code FROM stg
-              WHERE NULLIF(TRIM(home_team_code), '') IS NOT NULL),
-    players AS (SELECT player_id, max(player_name) AS player_name FROM srost
-                WHERE player_id IS NOT NULL AND player_name IS NOT NULL GROUP BY 1)
-"""
-
-
-def _with_all(body: str) -> str:
-    # Staged rosters need the staged plays; the game and calendar tables come from with_tables.
-    tables = q.with_tables(q.STAGED_ROSTERS_BODY_SQL + q.TEAM_PLAYERS_BODY_SQL + _TABLES_SQL + body)
-    return tables
-
-
-QUALITY_UNIQUE_SQL = _with_all("""
-    , u AS (
-        SELECT 'dates' AS table_name, 'game_date' AS column_name, game_date::VARCHAR AS v FROM dates
-        UNION ALL SELECT 'games', 'game_id', game_id FROM games
-        UNION ALL SELECT 'players', 'player_id', player_id FROM players
-        UNION ALL SELECT 'plays', 'play_key', play_key FROM plays
-        UNION ALL SELECT 'teams', 'team_code', team_code FROM teams
-        UNION ALL SELECT 'teams_players', 'team_player_key', team_player_key FROM tp
-        UNION ALL SELECT 'xa_field_goals', 'play_key', play_key FROM fg
-        UNION ALL SELECT 'xa_fourth_downs', 'play_key', play_key FROM fd
-    ),
-    names AS (SELECT DISTINCT table_name, column_name FROM u),
-    rep AS (SELECT table_name, column_name, v, count(*) AS c FROM u WHERE v IS NOT NULL
-            GROUP BY 1, 2, 3 HAVING count(*) > 1)
-    SELECT n.table_name, n.column_name, count(r.v) AS failing_values, COALESCE(sum(r.c), 0) AS failing_rows
-    FROM names n LEFT JOIN rep r USING (table_name, column_name) GROUP BY 1, 2
-""")
+    return quality.quality_report(warehouse_tables(spark, folder, root))
 
-QUALITY_REFERENCES_SQL = _with_all("""
-    SELECT 'plays' AS child_table, 'game_id' AS child_column, 'games' AS parent_table, 'game_id' AS parent_column,
-        (SELECT count(*) FROM plays WHERE game_id IS NOT NULL AND game_id NOT IN (SELECT game_id FROM games)) AS failing_rows
-    UNION ALL SELECT 'plays', 'home_team_code', 'teams', 'team_code',
-        (SELECT count(*) FROM plays WHERE home_team_code IS NOT NULL AND home_team_code NOT IN (SELECT team_code FROM teams))
-    UNION ALL SELECT 'plays', 'away_team_code', 'teams', 'team_code',
-        (SELECT count(*) FROM plays WHERE away_team_code IS NOT NULL AND away_team_code NOT IN (SELECT team_code FROM teams))
-    UNION ALL SELECT 'plays', 'off_team_code', 'teams', 'team_code',
-        (SELECT count(*) FROM plays WHERE off_team_code IS NOT NULL AND off_team_code NOT IN (SELECT team_code FROM teams))
-    UNION ALL SELECT 'plays', 'def_team_code', 'teams', 'team_code',
-        (SELECT count(*) FROM plays WHERE def_team_code IS NOT NULL AND def_team_code NOT IN (SELECT team_code FROM teams))
-    UNION ALL SELECT 'games', 'home_team_code', 'teams', 'team_code',
-        (SELECT count(*) FROM games WHERE home_team_code IS NOT NULL AND home_team_code NOT IN (SELECT team_code FROM teams))
-    UNION ALL SELECT 'games', 'away_team_code', 'teams', 'team_code',
-        (SELECT count(*) FROM games WHERE away_team_code IS NOT NULL AND away_team_code NOT IN (SELECT team_code FROM teams))
-    UNION ALL SELECT 'teams_players', 'player_id', 'players', 'player_id',
-        (SELECT count(*) FROM tp WHERE player_id IS NOT NULL AND player_id NOT IN (SELECT player_id FROM players))
-    UNION ALL SELECT 'teams_players', 'team_code', 'teams', 'team_code',
-        (SELECT count(*) FROM tp WHERE team_code IS NOT NULL AND team_code NOT IN (SELECT team_code FROM teams))
-""")
 
-QUALITY_SEASON_RANGES_SQL = _with_all("""
+# Reference SQL (DuckDB) over the tables as built from the raw views.
+QUALITY_SEASON_RANGES_SQL = q.with_tables("""
     SELECT 'dates' AS table_name, count(*) FILTER (WHERE season_nbr < 1999 OR season_nbr > 2023) AS failing_rows FROM dates
     UNION ALL SELECT 'games', count(*) FILTER (WHERE season_nbr < 1999 OR season_nbr > 2023) FROM games
-    UNION ALL SELECT 'plays', count(*) FILTER (WHERE season_nbr < 1999 OR season_nbr > 2023) FROM plays
+    UNION ALL SELECT 'plays', count(*) FILTER (WHERE season_nbr < 1999 OR season_nbr > 2023) FROM stg
     UNION ALL SELECT 'xa_field_goals', count(*) FILTER (WHERE season_nbr < 1999 OR season_nbr > 2023) FROM fg
     UNION ALL SELECT 'xa_fourth_downs', count(*) FILTER (WHERE season_nbr < 1999 OR season_nbr > 2023) FROM fd
 """)

@@ -1,7 +1,8 @@
 """Report jobs over the raw sources: seasons, teams, games, players, kicking, fourth downs.
 
 Each job takes a Spark session and the folder of raw tables and returns a
-DataFrame. Reports read distinct staged plays (identical deliveries count once)
+DataFrame. With ``root``, the root of a built warehouse, it reads the tables stored
+there instead, as they now stand. Reports read distinct staged plays (identical deliveries count once)
 or the built tables, as their docstrings say. Beside each job is a DuckDB
 statement of what it returns, used by the tests.
 """
@@ -15,130 +16,166 @@ from gridiron.operators import progression, ratings, reports
 from gridiron.plans.warehouse import Warehouse
 
 
-def season_summary(spark: SparkSession, folder: str) -> DataFrame:
+def season_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Games, plays, points, field-goal and fourth-down rates per season and type."""
-    w = Warehouse.shared(spark, folder)
-    return reports.season_summary(w.distinct_plays, w.games, w.field_goals, w.fourth_downs)
+    w = Warehouse.of(spark, folder, root)
+    return reports.season_summary(w.distinct_plays("season_nbr", "season_type_code"), w.games, w.field_goals, w.fourth_downs)
 
 
-def home_field_advantage_by_season(spark: SparkSession, folder: str) -> DataFrame:
+def home_field_advantage_by_season(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Home win share and mean home margin per season and type."""
-    return reports.home_field_advantage(Warehouse.shared(spark, folder).game_rollup)
+    return reports.home_field_advantage(Warehouse.of(spark, folder, root).game_rollup)
 
 
-def team_season_records(spark: SparkSession, folder: str) -> DataFrame:
+def team_season_records(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Won-lost records and points for and against per team, season and type."""
-    return reports.team_season_records(Warehouse.shared(spark, folder).game_rollup)
+    return reports.team_season_records(Warehouse.of(spark, folder, root).game_rollup)
 
 
-def turnover_summary_team_season(spark: SparkSession, folder: str) -> DataFrame:
+def turnover_summary_team_season(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Turnovers committed and forced per team and season."""
-    return reports.turnover_summary(Warehouse.shared(spark, folder).distinct_plays)
+    return reports.turnover_summary(Warehouse.of(spark, folder, root).distinct_plays(
+        "season_nbr", "off_team_code", "def_team_code", "is_interception", "is_fumble_lost",
+    ))
 
 
-def penalty_summary_team_season(spark: SparkSession, folder: str) -> DataFrame:
+def penalty_summary_team_season(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Penalties and penalty yards per penalised team, season and penalty type."""
-    return reports.penalty_summary(Warehouse.shared(spark, folder).distinct_plays)
+    return reports.penalty_summary(Warehouse.of(spark, folder, root).distinct_plays(
+        "season_nbr", "penalty_type", "is_penalty", "penalty_team", "penalty_yards",
+    ))
 
 
-def red_zone_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+def red_zone_efficiency(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Touchdown share of red-zone drives per offense and season."""
-    return reports.red_zone_efficiency(Warehouse.shared(spark, folder).distinct_plays)
+    return reports.red_zone_efficiency(Warehouse.of(spark, folder, root).distinct_plays(
+        "season_nbr", "game_id", "off_team_code", "yardline_100", "drive", "is_pass_touchdown",
+        "is_rush_touchdown",
+    ))
 
 
-def third_down_conversion_rates(spark: SparkSession, folder: str) -> DataFrame:
+def third_down_conversion_rates(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Third-down conversion rate per offense and season."""
-    return reports.third_down_rates(Warehouse.shared(spark, folder).distinct_plays)
+    return reports.third_down_rates(Warehouse.of(spark, folder, root).distinct_plays(
+        "season_nbr", "off_team_code", "is_third_down_converted", "is_third_down_failed",
+    ))
 
 
-def drive_summary(spark: SparkSession, folder: str) -> DataFrame:
+def drive_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """One row per drive with plays, yards, clock and result."""
-    return reports.drive_summary(Warehouse.shared(spark, folder).distinct_plays)
+    return reports.drive_summary(Warehouse.of(spark, folder, root).distinct_plays(
+        "game_id", "off_team_code", "game_seconds_remaining", "drive", "yards_gained",
+        "is_field_goal_success", "is_interception", "is_fumble_lost", "is_rush_attempt", "is_pass_attempt",
+        "is_touchdown", "is_field_goal_attempt", "is_punt_attempt",
+    ))
 
 
-def top_plays_by_yards(spark: SparkSession, folder: str) -> DataFrame:
+def top_plays_by_yards(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The ten longest scrimmage gains of each season."""
-    return reports.top_plays_by_yards(Warehouse.shared(spark, folder).distinct_plays)
+    return reports.top_plays_by_yards(Warehouse.of(spark, folder, root).distinct_plays(
+        "play_key", "season_nbr", "play_id", "game_id", "off_team_code", "play_type", "yards_gained",
+        "is_rush_attempt", "is_pass_attempt",
+    ))
 
 
-def top_pass_connections(spark: SparkSession, folder: str) -> DataFrame:
+def top_pass_connections(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The ten passer-receiver pairs with the most completions in each season."""
-    return reports.top_pass_connections(Warehouse.shared(spark, folder).distinct_plays)
+    return reports.top_pass_connections(Warehouse.of(spark, folder, root).distinct_plays(
+        "season_nbr", "yards_gained", "is_complete_pass", "passer_player_id", "receiver_player_id",
+    ))
 
 
-def player_season_passing(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.player_season_passing(Warehouse.shared(spark, folder).distinct_plays)
+def player_season_passing(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return reports.player_season_passing(Warehouse.of(spark, folder, root).distinct_plays(
+        "season_nbr", "yards_gained", "is_interception", "is_pass_attempt", "is_sack", "is_pass_touchdown",
+        "is_complete_pass", "passer_player_id", "passer_player_name",
+    ))
 
 
-def player_season_receiving(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.player_season_receiving(Warehouse.shared(spark, folder).distinct_plays)
+def player_season_receiving(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return reports.player_season_receiving(Warehouse.of(spark, folder, root).distinct_plays(
+        "season_nbr", "yards_gained", "is_pass_attempt", "is_pass_touchdown", "is_complete_pass",
+        "receiver_player_id", "receiver_player_name",
+    ))
 
 
-def player_season_rushing(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.player_season_rushing(Warehouse.shared(spark, folder).distinct_plays)
+def player_season_rushing(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return reports.player_season_rushing(Warehouse.of(spark, folder, root).distinct_plays(
+        "season_nbr", "yards_gained", "is_fumble_lost", "is_rush_attempt", "is_rush_touchdown",
+        "rusher_player_id", "rusher_player_name",
+    ))
 
 
-def defensive_player_season(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.defensive_player_season(Warehouse.shared(spark, folder).distinct_plays)
+def defensive_player_season(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return reports.defensive_player_season(Warehouse.of(spark, folder, root).distinct_plays(
+        "season_nbr", "interception_player_id", "tackle_for_loss_1_player_id", "tackle_for_loss_2_player_id",
+        "qb_hit_1_player_id", "qb_hit_2_player_id", "solo_tackle_1_player_id", "solo_tackle_2_player_id",
+        "assist_tackle_1_player_id", "assist_tackle_2_player_id", "assist_tackle_3_player_id",
+        "assist_tackle_4_player_id",
+    ))
 
 
-def game_team_stats(spark: SparkSession, folder: str) -> DataFrame:
+def game_team_stats(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Scrimmage plays, yards, first downs, turnovers and penalties per game and offense."""
-    return reports.game_team_stats(Warehouse.shared(spark, folder).distinct_plays)
+    return reports.game_team_stats(Warehouse.of(spark, folder, root).distinct_plays(
+        "game_id", "off_team_code", "yards_gained", "is_first_down_rush", "is_first_down_pass",
+        "is_first_down_penalty", "is_interception", "is_penalty", "is_fumble_lost", "is_rush_attempt",
+        "is_pass_attempt",
+    ))
 
 
-def kicker_season_field_goals(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.kicker_season_field_goals(Warehouse.shared(spark, folder).field_goals)
+def kicker_season_field_goals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return reports.kicker_season_field_goals(Warehouse.of(spark, folder, root).field_goals)
 
 
-def field_goal_rates_by_distance(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.field_goal_rates_by_distance(Warehouse.shared(spark, folder).field_goals)
+def field_goal_rates_by_distance(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return reports.field_goal_rates_by_distance(Warehouse.of(spark, folder, root).field_goals)
 
 
-def fourth_down_rates_by_distance(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.fourth_down_rates_by_distance(Warehouse.shared(spark, folder).fourth_downs)
+def fourth_down_rates_by_distance(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return reports.fourth_down_rates_by_distance(Warehouse.of(spark, folder, root).fourth_downs)
 
 
-def team_fourth_down_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.team_fourth_down_rates(Warehouse.shared(spark, folder).fourth_downs)
+def team_fourth_down_rates(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return reports.team_fourth_down_rates(Warehouse.of(spark, folder, root).fourth_downs)
 
 
-def roster_position_pivot(spark: SparkSession, folder: str) -> DataFrame:
+def roster_position_pivot(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Roster head count per season and team by position group."""
-    return reports.roster_position_pivot(Warehouse.shared(spark, folder).team_players)
+    return reports.roster_position_pivot(Warehouse.of(spark, folder, root).team_players)
 
 
-def player_career_spans(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.player_career_spans(Warehouse.shared(spark, folder).team_players)
+def player_career_spans(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return reports.player_career_spans(Warehouse.of(spark, folder, root).team_players)
 
 
-def player_multi_team_seasons(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.player_multi_team_seasons(Warehouse.shared(spark, folder).team_players)
+def player_multi_team_seasons(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return reports.player_multi_team_seasons(Warehouse.of(spark, folder, root).team_players)
 
 
-def scoring_plays(spark: SparkSession, folder: str) -> DataFrame:
+def scoring_plays(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every play after which a game's score changed."""
-    return progression.scoring_plays(Warehouse.shared(spark, folder).distinct_plays)
+    return progression.scoring_plays(Warehouse.of(spark, folder, root).distinct_plays(*progression.SCORE_COLUMNS))
 
 
-def lead_changes_per_game(spark: SparkSession, folder: str) -> DataFrame:
-    return progression.lead_changes(Warehouse.shared(spark, folder).distinct_plays)
+def lead_changes_per_game(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return progression.lead_changes(Warehouse.of(spark, folder, root).distinct_plays(*progression.SCORE_COLUMNS))
 
 
-def quarter_scoring_pivot(spark: SparkSession, folder: str) -> DataFrame:
+def quarter_scoring_pivot(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Points per game and team in each quarter."""
-    w = Warehouse.shared(spark, folder)
-    return progression.quarter_scoring_pivot(w.distinct_plays, w.game_rollup)
+    w = Warehouse.of(spark, folder, root)
+    return progression.quarter_scoring_pivot(w.distinct_plays(*progression.SCORE_COLUMNS), w.game_rollup)
 
 
-def team_ratings_least_squares(spark: SparkSession, folder: str) -> DataFrame:
+def team_ratings_least_squares(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Per-season team ratings that best explain regular-season margins."""
-    return ratings.team_ratings_least_squares(Warehouse.shared(spark, folder).games)
+    return ratings.team_ratings_least_squares(Warehouse.of(spark, folder, root).games)
 
 
-def elo_team_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def elo_team_ratings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """End-of-season Elo ratings per team."""
-    return ratings.elo_team_ratings(Warehouse.shared(spark, folder).games)
+    return ratings.elo_team_ratings(Warehouse.of(spark, folder, root).games)
 
 
 # Reference SQL (DuckDB) for the jobs above.
@@ -359,39 +396,11 @@ TEAM_FD_RATES_SQL = q.with_tables("""
     FROM fd GROUP BY 1, 2
 """)
 
-ROSTER_PIVOT_SQL = q.with_rosters(q.TEAM_PLAYERS_BODY_SQL + """
-    SELECT season_nbr, team_code,
-        count(*) FILTER (WHERE position_code = 'QB') AS qb,
-        count(*) FILTER (WHERE position_code IN ('RB', 'FB')) AS rb,
-        count(*) FILTER (WHERE position_code = 'WR') AS wr,
-        count(*) FILTER (WHERE position_code = 'TE') AS te,
-        count(*) FILTER (WHERE position_code = 'K') AS k,
-        count(*) FILTER (WHERE position_code = 'P') AS p,
-        count(*) FILTER (WHERE position_code IN ('DE','DT','LB','OLB','ILB','CB','SS','FS','NT')) AS defense,
-        count(*) FILTER (WHERE position_code IS NULL OR position_code NOT IN
-            ('QB','RB','FB','WR','TE','K','P','DE','DT','LB','OLB','ILB','CB','SS','FS','NT')) AS other,
-        count(*) AS total
-    FROM tp GROUP BY 1, 2
-""")
-
-CAREER_SPANS_SQL = q.with_rosters(q.TEAM_PLAYERS_BODY_SQL + """
-    SELECT player_id, min(season_nbr) AS first_season, max(season_nbr) AS last_season,
-        count(DISTINCT season_nbr) AS n_seasons, count(DISTINCT team_code) AS n_teams,
-        list_sort(list(DISTINCT team_code)) AS teams
-    FROM tp GROUP BY 1
-""")
-
-MULTI_TEAM_SQL = q.with_rosters(q.TEAM_PLAYERS_BODY_SQL + """
-    SELECT season_nbr, player_id, max(player_name) AS player_name,
-        count(DISTINCT team_code) AS n_teams, list_sort(list(DISTINCT team_code)) AS teams
-    FROM tp GROUP BY 1, 2 HAVING count(DISTINCT team_code) >= 2
-""")
-
 _SCORES_SQL = """
     , sc AS (
-        SELECT game_id, play_id, total_home_score AS ha, total_away_score AS aa,
+        SELECT game_id, play_id, max(total_home_score) AS ha, max(total_away_score) AS aa,
             max(home_team_code) AS htc, max(away_team_code) AS atc
-        FROM dstg GROUP BY 1, 2, 3, 4
+        FROM dstg GROUP BY 1, 2
     ),
     seq AS (
         SELECT *, COALESCE(lag(ha) OVER w, 0) AS hb, COALESCE(lag(aa) OVER w, 0) AS ab
@@ -452,9 +461,14 @@ QUARTER_PIVOT_SQL = q.with_tables(_SCORES_SQL + """
 """)
 
 
-def player_game_log(spark: SparkSession, folder: str) -> DataFrame:
+def player_game_log(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Per game and player: passing, rushing and receiving production."""
-    return reports.player_game_log(Warehouse.shared(spark, folder).distinct_plays)
+    return reports.player_game_log(Warehouse.of(spark, folder, root).distinct_plays(
+        "season_nbr", "game_date", "game_id", "yards_gained", "is_rush_attempt", "is_pass_attempt",
+        "is_sack", "is_pass_touchdown", "is_rush_touchdown", "is_complete_pass", "passer_player_id",
+        "passer_player_name", "receiver_player_id", "receiver_player_name", "rusher_player_id",
+        "rusher_player_name",
+    ))
 
 
 PLAYER_GAME_LOG_SQL = q.with_staged("""

@@ -16,13 +16,12 @@ from gridiron.jobs.tables import build_staged_plays
 from gridiron.operators.staging import STAGED_PLAY_SUMMARY
 from gridiron.operators.tables import GAME_COLUMNS
 from gridiron.plans.storage import new_workspace, read_table, table_path
-from gridiron.sources.tables import PLAYS, REDELIVERY, read_source
+from gridiron.sources.tables import PLAYS, REDELIVERY, read_source, source_path
 from gridiron.streaming import plays as S
 
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    schema = read_source(spark, folder, name).schema
-    return S.read_play_stream(spark, folder, schema, file_filter=f"{name}.parquet")
+    return S.read_play_stream(spark, source_path(folder, name), read_source(spark, folder, name).schema)
 
 
 def stream_staged_plays(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -165,14 +165,13 @@ def quarantine_roster_rows(raw: DataFrame) -> DataFrame:
 def player_name_variants(staged: DataFrame, pairs: Sequence[tuple[str, str]] = PLAYER_ID_NAME_PAIRS) -> DataFrame:
     """Distinct name spellings per player id across all participant roles.
 
-    ``n_plays`` counts staged rows on which the id appears in any role, once per
-    row. Each row emits one record per distinct (id, name) it holds, flagged on the
-    first name of each id, so names and play counts come from one aggregation.
+    ``n_plays`` counts staged rows on which the id appears in any role, with or
+    without a name, once per row. Ids that never have a name get no row.
     """
     structs = F.array(*[
         F.struct(F.col(i).alias("player_id"), F.col(n).alias("name")) for i, n in pairs
     ])
-    present = F.array_distinct(F.filter(structs, lambda s: s["player_id"].isNotNull() & s["name"].isNotNull()))
+    present = F.array_distinct(F.filter(structs, lambda s: s["player_id"].isNotNull()))
     flagged = F.transform(
         present,
         lambda s, i: F.struct(
@@ -190,6 +189,6 @@ def player_name_variants(staged: DataFrame, pairs: Sequence[tuple[str, str]] = P
     )
     return per_name.groupBy("player_id").agg(
         F.array_sort(F.collect_list("name")).alias("names"),
-        F.count(F.lit(1)).alias("n_names"),
+        F.count("name").alias("n_names"),
         F.sum("rows_first").cast("long").alias("n_plays"),
-    )
+    ).where("n_names > 0")

@@ -88,6 +88,8 @@ def fit_logistic(
             beta = beta + step
             if np.max(np.abs(step)) < tol * (1.0 + np.max(np.abs(beta))):
                 break
+        else:
+            raise RuntimeError(f"the logistic fit did not converge in {max_iter} steps")
         eta = _linear(beta, xs[1:])
         nll = F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta))) - F.col("y") * eta
         total = data.agg(F.sum(nll).alias("nll")).first()["nll"]

@@ -10,26 +10,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Columns of the staged plays that the score progression reads.
+SCORE_COLUMNS = ["game_id", "play_id", "home_team_code", "away_team_code", "quarter", "total_home_score", "total_away_score"]
+
+
 def score_after_each_play(plays: DataFrame) -> DataFrame:
-    """Distinct (game, play id, score after the play) with the score before it.
+    """Each (game, play id) with the score after it and before it.
 
-    Copies of a play with equal scores collapse to one row; the score before the
-    first play of a game is 0-0.
+    Scores only rise, so copies of a play that disagree count with the higher score
+    of each side. The score before the first play of a game is 0-0.
     """
-    # One shuffle by game serves the grouping and both windows below; copies of a
+    # One shuffle by game serves the grouping and the window below; copies of a
     # play are rare, so a map-side combine would save little.
-    scores = plays.repartition("game_id").groupBy("game_id", "play_id", "total_home_score", "total_away_score").agg(
-        F.max("home_team_code").alias("home_team_code"),
-        F.max("away_team_code").alias("away_team_code"),
-        F.max("quarter").alias("quarter"),
+    scores = plays.repartition("game_id").groupBy("game_id", "play_id").agg(
+        *(F.max(c).alias(c) for c in SCORE_COLUMNS if c not in ("game_id", "play_id"))
     )
-    w = Window.partitionBy("game_id").orderBy("play_id", "total_home_score", "total_away_score")
-    # A play's quarter over all its copies; the per-game partitioning already
-    # clusters every copy of a play, so this window needs no further shuffle.
-    play = Window.partitionBy("game_id", "play_id")
+    w = Window.partitionBy("game_id").orderBy("play_id")
     return scores.select(
-        "game_id", "play_id", "home_team_code", "away_team_code",
-        F.max("quarter").over(play).alias("quarter"),
+        "game_id", "play_id", "home_team_code", "away_team_code", "quarter",
         F.coalesce(F.lag("total_home_score").over(w), F.lit(0)).cast("long").alias("home_before"),
         F.coalesce(F.lag("total_away_score").over(w), F.lit(0)).cast("long").alias("away_before"),
         F.col("total_home_score").alias("home_after"),

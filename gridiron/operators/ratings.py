@@ -9,6 +9,8 @@ columns the update needs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -103,36 +105,46 @@ ELO_SCALE = 400.0
 _ELO_SCHEMA = "season_nbr long, team_code string, final_rating double, games long"
 
 
-def _elo_season(pdf: pd.DataFrame) -> pd.DataFrame:
-    season = int(pdf["season_nbr"].iloc[0])
-    pdf = pdf.sort_values(["game_date", "game_id"], kind="mergesort")
+def _replay_games(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replay games sorted by season, date and id; only ratings are kept between batches."""
+    season: int | None = None
     rating: dict[str, float] = {}
     played: dict[str, int] = {}
-    for home, away, hs, as_ in pdf[["home_team_code", "away_team_code", "home_score", "away_score"]].itertuples(index=False):
-        rh = rating.get(home, ELO_START)
-        ra = rating.get(away, ELO_START)
-        expected = 1.0 / (1.0 + 10.0 ** ((ra - rh) / ELO_SCALE))
-        score = 1.0 if hs > as_ else (0.5 if hs == as_ else 0.0)
-        delta = ELO_K * (score - expected)
-        rating[home] = rh + delta
-        rating[away] = rating.get(away, ELO_START) - delta
-        played[home] = played.get(home, 0) + 1
-        played[away] = played.get(away, 0) + 1
-    teams = sorted(rating)
-    return pd.DataFrame({
-        "season_nbr": season,
-        "team_code": teams,
-        "final_rating": [rating[t] for t in teams],
-        "games": [played[t] for t in teams],
-    })
+
+    def finished() -> pd.DataFrame:
+        teams = sorted(rating)
+        return pd.DataFrame({
+            "season_nbr": season,
+            "team_code": teams,
+            "final_rating": [rating[t] for t in teams],
+            "games": [played[t] for t in teams],
+        })
+
+    for frame in frames:
+        for of, home, away, hs, as_ in frame.itertuples(index=False):
+            if of != season:
+                if rating:
+                    yield finished()
+                season, rating, played = of, {}, {}
+            rh = rating.get(home, ELO_START)
+            ra = rating.get(away, ELO_START)
+            expected = 1.0 / (1.0 + 10.0 ** ((ra - rh) / ELO_SCALE))
+            score = 1.0 if hs > as_ else (0.5 if hs == as_ else 0.0)
+            delta = ELO_K * (score - expected)
+            rating[home] = rh + delta
+            rating[away] = rating.get(away, ELO_START) - delta
+            played[home] = played.get(home, 0) + 1
+            played[away] = played.get(away, 0) + 1
+    if rating:
+        yield finished()
 
 
 def elo_team_ratings(games: DataFrame) -> DataFrame:
     """Elo ratings at the end of each season, every team starting at 1500.
 
-    Games are replayed per season in order of date, then game id.
+    Games are replayed per season in order of date, then game id. Each task streams
+    its seasons' games in that order and holds the teams' ratings alone.
     """
-    narrow = games.select(
-        "season_nbr", "game_date", "game_id", "home_team_code", "away_team_code", "home_score", "away_score"
-    )
-    return narrow.groupBy("season_nbr").applyInPandas(_elo_season, _ELO_SCHEMA)
+    ordered = games.repartition("season_nbr").sortWithinPartitions("season_nbr", "game_date", "game_id")
+    narrow = ordered.select("season_nbr", "home_team_code", "away_team_code", "home_score", "away_score")
+    return narrow.mapInPandas(_replay_games, _ELO_SCHEMA)

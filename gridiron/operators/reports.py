@@ -20,19 +20,24 @@ from gridiron.operators.staging import STAGED_PLAY_COLUMNS
 FINGERPRINT = "_row_fp"
 
 
-def distinct_plays(staged: DataFrame) -> DataFrame:
-    """Staged plays with identical rows kept once.
+def with_fingerprint(staged: DataFrame) -> DataFrame:
+    """Staged plays with a fingerprint of all staged columns, to be stored beside them."""
+    return staged.withColumn(FINGERPRINT, row_fingerprint([c for c in STAGED_PLAY_COLUMNS if c in staged.columns]))
 
-    Rows are equal when every staged column is equal. Grouping is on the play key
-    and a fingerprint of all staged columns, so only the columns a caller goes on
-    to use travel through the shuffle.
+
+def distinct_plays(staged: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the staged plays (all by default), identical rows kept once.
+
+    Rows are equal when every staged column is equal. Only the play key, the
+    fingerprint of all staged columns and the chosen columns travel through the
+    shuffle, and all of them are grouping keys of one hash aggregation. A stored
+    fingerprint is used if the plays carry one.
     """
-    cols = [c for c in STAGED_PLAY_COLUMNS if c in staged.columns]
-    return (
-        staged.withColumn(FINGERPRINT, row_fingerprint(cols))
-        .dropDuplicates(["play_key", FINGERPRINT])
-        .drop(FINGERPRINT)
-    )
+    if FINGERPRINT not in staged.columns:
+        staged = with_fingerprint(staged)
+    chosen = columns or [c for c in staged.columns if c != FINGERPRINT]
+    keys = [F.col(c).alias(f"_key_{i}") for i, c in enumerate(("play_key", FINGERPRINT))]
+    return staged.select(*keys, *chosen).distinct().select(*chosen)
 
 
 def count_if(cond: Column) -> Column:

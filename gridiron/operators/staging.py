@@ -217,13 +217,19 @@ def typed_play_columns(season: Column) -> list[Column]:
     return cols
 
 
+def file_season_of(raw: DataFrame) -> Column:
+    """Season of each raw row's file: the ``file_season`` that landing adds, a partition
+    column, or else the year in ``source_file``."""
+    return F.col("file_season").cast("long") if "file_season" in raw.columns else season_from_file("source_file")
+
+
 def type_plays(raw: DataFrame) -> DataFrame:
     """Type every raw play without filtering: the staged columns plus the play key.
 
-    The season is read from ``source_file``. Raw columns beyond those staged are
+    The season is that of the file. Raw columns beyond those staged are
     ignored; a missing one is an error.
     """
-    typed = raw.select(*typed_play_columns(season_from_file("source_file")))
+    typed = raw.select(*typed_play_columns(file_season_of(raw)))
     return typed.select(
         surrogate_key(["game_id", "play_id"]).alias("play_key"),
         season_code(F.col("season_type_code"), F.col("season_nbr")).alias("season_code"),
@@ -240,7 +246,7 @@ def in_seasons(raw: DataFrame, seasons: Iterable[int] | None) -> DataFrame:
     """Raw plays of the given seasons (by file name); all rows when ``seasons`` is None."""
     if seasons is None:
         return raw
-    return raw.where(season_from_file("source_file").isin([int(s) for s in seasons]))
+    return raw.where(file_season_of(raw).isin([int(s) for s in seasons]))
 
 
 def stage_plays(

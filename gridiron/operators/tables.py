@@ -56,18 +56,21 @@ GAME_COLUMNS = [
 def game_rollup(staged: DataFrame) -> DataFrame:
     """One row per game: independent maxima of its plays' context and running scores.
 
-    The final score is the greatest running score among plays with possession.
+    The final score is the greatest running score among plays with possession. Plays
+    are first grouped by the game with its texts, which needs no sorting; the texts'
+    own maxima are then taken over the few rows left of each game.
     """
-    return staged.groupBy("game_id").agg(
-        F.max("game_date").alias("game_date"),
-        F.max("season_nbr").alias("season_nbr"),
-        F.max("season_type_code").alias("season_type_code"),
-        F.max("week_nbr").alias("week_nbr"),
-        F.max("home_team_code").alias("home_team_code"),
-        F.max("away_team_code").alias("away_team_code"),
-        F.max("total_home_score").alias("home_score"),
-        F.max("total_away_score").alias("away_score"),
+    texts = ["season_type_code", "home_team_code", "away_team_code"]
+    numbers = {
+        "game_date": "game_date", "season_nbr": "season_nbr", "week_nbr": "week_nbr",
+        "total_home_score": "home_score", "total_away_score": "away_score",
+    }
+    if not staged.isStreaming:  # a stream keeps one aggregation's state
+        staged = staged.groupBy("game_id", *texts).agg(*(F.max(c).alias(c) for c in numbers))
+    rolled = staged.groupBy("game_id").agg(
+        *(F.max(c).alias(c) for c in texts), *(F.max(c).alias(n) for c, n in numbers.items())
     )
+    return rolled.select(*GAME_COLUMNS)
 
 
 def games_table(staged: DataFrame, batch_id: str, batch_ts: dt.datetime) -> DataFrame:

@@ -33,8 +33,6 @@ from gridiron.operators.tables import (
     teams_table,
 )
 from gridiron.plans.storage import store
-from gridiron.plans.upsert import path_exists
-from gridiron.sources.tables import delivery_signature
 
 # Tables of a full build, in the order they are written.
 BUILD_ORDER = [
@@ -129,24 +127,3 @@ def build_all(
     if min_fourth_downs and "xa_fourth_downs" in out:
         require_rows(out["xa_fourth_downs"], "xa_fourth_downs", min_fourth_downs)
     return out
-
-
-# The latest full build per session and raw delivery: (root, stored tables).
-_BUILDS: dict[tuple, tuple[str, dict[str, DataFrame]]] = {}
-
-
-def _delivery_key(spark: SparkSession, folder: str) -> tuple:
-    return (spark.sparkContext.applicationId, folder.rstrip("/"), delivery_signature(spark, folder))
-
-
-def remember_build(spark: SparkSession, folder: str, root: str, tables: dict[str, DataFrame]) -> None:
-    """Record a finished full build so that checks on the same delivery can read it."""
-    _BUILDS[_delivery_key(spark, folder)] = (root, tables)
-
-
-def recall_build(spark: SparkSession, folder: str) -> dict[str, DataFrame] | None:
-    """The session's latest full build of this exact delivery, if its files still exist."""
-    found = _BUILDS.get(_delivery_key(spark, folder))
-    if found is None or not path_exists(spark, found[0]):
-        return None
-    return found[1]

@@ -34,7 +34,7 @@ from gridiron.operators.tables import (
     teams_table,
 )
 from gridiron.plans.build import Batch, require_rows
-from gridiron.plans.storage import PARTITION_COLUMN, read_table, store, table_path
+from gridiron.plans.storage import PARTITION_COLUMN, read_table, store, table_path, write_table
 from gridiron.plans.upsert import PARTITIONS_PER_COMMIT, require_unique_keys, upsert
 
 DEFAULT_LOOKBACK_DAYS = 30
@@ -60,22 +60,27 @@ def refresh_plays(
     partitions_per_commit: int = PARTITIONS_PER_COMMIT,
     on_commit: Callable[[list[dt.date]], None] | None = None,
 ) -> DataFrame:
-    """Upsert the window's re-delivered plays into staged plays, then into plays.
+    """Upsert the window's re-delivered plays into staged plays, then the whole window into plays.
 
-    Fails before writing anything if a play key repeats within the batch.
+    The typed batch is stored once and read by every later step. Fails before changing
+    any table if a play key repeats within the batch. Every play dated on or after the
+    cutoff, re-delivered or not, then carries this run's batch id in ``plays``.
     """
     cutoff = cutoff_date(as_of, lookback_days)
-    new_plays = refresh_batch(redelivery_raw, cutoff, current_season)
-    require_unique_keys(new_plays, ["play_key"])
     staging_root = f"{root.rstrip('/')}/_refresh"
     stg = _stored(spark, root, "stg_play_by_play")
+    batch_path = f"{staging_root}/batches/{batch.batch_id}"
+    write_table(refresh_batch(redelivery_raw, cutoff, current_season), batch_path)
+    new_plays = read_table(spark, batch_path)
+    require_unique_keys(new_plays, ["play_key"])
     upsert(
         spark, table_path(root, "stg_play_by_play"), stg.schema, new_plays, ["play_key"],
         f"{staging_root}/stg_play_by_play", batch.batch_id, False, partitions_per_commit, on_commit,
     )
     plays = _stored(spark, root, "plays")
+    window = _stored(spark, root, "stg_play_by_play").where(F.col(PARTITION_COLUMN) >= F.lit(cutoff))
     return upsert(
-        spark, table_path(root, "plays"), plays.schema, plays_table(new_plays, batch.batch_id, batch.batch_ts),
+        spark, table_path(root, "plays"), plays.schema, plays_table(window, batch.batch_id, batch.batch_ts),
         ["play_key"], f"{staging_root}/plays", batch.batch_id, False, partitions_per_commit, on_commit,
     )
 

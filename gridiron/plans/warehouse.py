@@ -4,7 +4,7 @@ A report asks for the tables it reads; each is built once. Derived tables that
 later steps join or count (games, the calendar, the field-goal and fourth-down
 tables, rosters) are stored under the warehouse root and read back, so their
 lineage is cut and a lost executor never forces a rebuild from raw files. With
-``store_staged`` the staged plays and their distinct rows are stored as well;
+``store_staged`` the staged plays are stored as well, each with its fingerprint;
 :meth:`Warehouse.shared` keeps one such warehouse per session and raw delivery,
 so a series of reports types the raw plays once, as reports over a built
 warehouse would.
@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from gridiron.operators.identity import staged_rosters
-from gridiron.operators.reports import distinct_plays
+from gridiron.operators.reports import FINGERPRINT, distinct_plays, with_fingerprint
 from gridiron.operators.staging import stage_plays, stage_rosters_typed
 from gridiron.operators.tables import (
     dates_table,
@@ -28,7 +28,7 @@ from gridiron.operators.tables import (
     team_players_table,
 )
 from gridiron.plans.build import Batch
-from gridiron.plans.storage import new_workspace, store
+from gridiron.plans.storage import new_workspace, read_table, store, table_path
 from gridiron.plans.upsert import path_exists
 from gridiron.sources.tables import delivery_signature, raw_game_feed, raw_plays, raw_rosters
 
@@ -37,6 +37,11 @@ _SHARED: dict[tuple, Warehouse] = {}
 
 
 class Warehouse:
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str, root: str | None = None) -> Warehouse:
+        """The built warehouse stored under ``root``, read afresh; without one, :meth:`shared`."""
+        return StoredWarehouse(spark, folder, root) if root else cls.shared(spark, folder)
+
     @classmethod
     def shared(cls, spark: SparkSession, folder: str) -> Warehouse:
         """The session's warehouse for this raw delivery, created on first use.
@@ -86,15 +91,18 @@ class Warehouse:
         return raw_game_feed(self.spark, self.folder)
 
     @cached_property
-    def staged(self) -> DataFrame:
-        staged = stage_plays(self.raw_plays)
+    def fingerprinted(self) -> DataFrame:
+        """Staged plays with their fingerprint, which is stored with them."""
+        staged = with_fingerprint(stage_plays(self.raw_plays))
         return self._store(staged, "stg_play_by_play") if self.store_staged else staged
 
     @cached_property
-    def distinct_plays(self) -> DataFrame:
-        """Distinct staged plays; stored too when staged plays are, since many reports read them."""
-        rows = distinct_plays(self.staged)
-        return self._store(rows, "stg_play_by_play_distinct") if self.store_staged else rows
+    def staged(self) -> DataFrame:
+        return self.fingerprinted.drop(FINGERPRINT)
+
+    def distinct_plays(self, *columns: str) -> DataFrame:
+        """Columns of the staged plays, identical plays counting once."""
+        return distinct_plays(self.fingerprinted, *columns)
 
     @cached_property
     def game_rollup(self) -> DataFrame:
@@ -128,3 +136,20 @@ class Warehouse:
     def team_players(self) -> DataFrame:
         tp = team_players_table(self.rosters, self.batch.batch_id, self.batch.batch_ts)
         return self._store(tp, "teams_players")
+
+
+class StoredWarehouse(Warehouse):
+    """A warehouse that was built or refreshed before: every table is read from ``root``."""
+
+    def _read(self, table: str) -> DataFrame:
+        return read_table(self.spark, table_path(self.root, table))
+
+    fingerprinted = cached_property(lambda self: with_fingerprint(self._read("stg_play_by_play")))
+    staged = cached_property(lambda self: self._read("stg_play_by_play"))
+    games = cached_property(lambda self: self._read("games"))
+    game_rollup = cached_property(lambda self: self.games.drop("batch_id", "batch_ts"))
+    dates = cached_property(lambda self: self._read("dates"))
+    field_goals = cached_property(lambda self: self._read("xa_field_goals"))
+    fourth_downs = cached_property(lambda self: self._read("xa_fourth_downs"))
+    rosters = cached_property(lambda self: self._read("stg_rosters"))
+    team_players = cached_property(lambda self: self._read("teams_players"))

@@ -32,14 +32,18 @@ from gridiron.plans.storage import PARTITION_COLUMN, read_table
 from gridiron.plans.upsert import upsert
 
 
-def read_play_stream(
-    spark: SparkSession, folder: str, schema: StructType, file_filter: str | None = None, files_per_batch: int = 1
-) -> DataFrame:
-    """Raw plays arriving as Parquet files in ``folder`` (optionally only names matching ``file_filter``)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
-    return reader.parquet(folder)
+def read_play_stream(spark: SparkSession, path: str, schema: StructType, max_bytes: str | None = None) -> DataFrame:
+    """Raw plays of a table as its Parquet files arrive: one file or a folder of them.
+
+    ``max_bytes`` (such as ``10g``) limits what one micro-batch takes in; by default it
+    takes all that is there.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    # A stream takes a single file only as the match of a pattern: here the path itself,
+    # with its last letter as a set of one.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def stream_staged_plays(raw_stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:

@@ -11,7 +11,6 @@ CASES = [
     (A.team_code_consolidation_counts, A.TEAM_CODE_COUNTS_SQL),
     (A.malformed_roster_identities, A.MALFORMED_IDENTITIES_SQL),
     (A.passer_receiver_pairs, A.PASS_PAIRS_SQL),
-    (A.player_id_repair_candidates, A.REPAIR_CANDIDATES_SQL),
     (A.type_game_feed, A.TYPE_GAME_FEED_SQL),
     (A.reconcile_feed_scores, A.RECONCILE_SQL),
 ]

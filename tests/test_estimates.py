@@ -37,7 +37,7 @@ def test_sample_is_reproducible_and_within_bounds(spark, mid_dir):
     b = E.stratified_play_sample(spark, mid_dir)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     counts = {r.season_nbr: r["count"] for r in a.groupBy("season_nbr").count().collect()}
-    totals = {r.season_nbr: r["count"] for r in Warehouse(spark, mid_dir).distinct_plays.groupBy("season_nbr").count().collect()}
+    totals = {r.season_nbr: r["count"] for r in Warehouse(spark, mid_dir).distinct_plays().groupBy("season_nbr").count().collect()}
     for season, n in totals.items():
         k = counts.get(season, 0)
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1, season

@@ -52,3 +52,12 @@ def test_window_filter_prunes_day_partitions(spark, small_dir):
     assert re.search(r"PartitionFilters: \[[^\]]*game_date", plan)
     scans = _read_schemas(plan)
     assert scans and all(s.split(",")[0].startswith("play_key#") for s in scans)
+
+
+def test_distinct_plays_shuffle_only_what_a_report_reads(spark, small_dir):
+    root = new_workspace(spark, "plan-test")
+    reports.with_fingerprint(stage_plays(raw_plays(spark, small_dir))).write.parquet(f"{root}/staged")
+    plays = reports.distinct_plays(read_table(spark, f"{root}/staged"), "game_id", "off_team_code", "yards_gained")
+    plan = _plan(plays.groupBy("game_id").sum("yards_gained"))
+    assert "SortAggregate" not in plan
+    assert [len(s.split(",")) for s in _read_schemas(plan)] == [5]

@@ -5,23 +5,36 @@ import datetime as dt
 from conftest import assert_same_rows
 
 from gridiron.jobs import quality as Q
+from gridiron.jobs import refresh as J
+from gridiron.jobs import reports as R
+from gridiron.jobs import tables as T
 from gridiron.operators import quality
+from gridiron.plans.build import Batch
+from gridiron.plans.refresh import incremental_refresh
+from gridiron.plans.storage import new_workspace, read_table, table_path
+from gridiron.sources.tables import raw_redelivery, raw_rosters
 
 
-def test_checks_on_built_tables_match_reference_sql(spark, odd_dir):
-    tables = Q.built_tables(spark, odd_dir)
-    assert_same_rows(quality.check_unique(tables), Q.QUALITY_UNIQUE_SQL, odd_dir)
-    assert_same_rows(quality.check_references(tables), Q.QUALITY_REFERENCES_SQL, odd_dir)
-    assert_same_rows(quality.check_season_range(tables), Q.QUALITY_SEASON_RANGES_SQL, odd_dir)
-    report = quality.quality_report(tables).collect()
-    assert len(report) == 70
-    assert len({(r.table_name, r.column_name, r.check_name) for r in report}) == 70
-    nn = quality.check_not_null(tables).collect()
-    assert len(nn) == 47
-    # Repeated deliveries make the play key fail; away-only codes make references fail.
-    fails = {(r.table_name, r.column_name, r.check_name): r.failing for r in report}
-    assert fails[("plays", "play_key", "unique")] > 0
-    assert all(r.passed == (r.failing == 0) for r in report)
+def test_full_build_then_refresh_then_report_reads_the_stored_tables(spark, mid_dir):
+    root = new_workspace(spark, "quality-test")
+    built = {r.table_name: r.row_count for r in T.full_build_all_tables(spark, mid_dir, root).collect()}
+    assert len(built) == 10 and min(built.values()) > 0
+    assert_same_rows(Q.quality_season_ranges(spark, mid_dir, root), Q.QUALITY_SEASON_RANGES_SQL, mid_dir)
+    before = {tuple(r)[:3]: r.failing for r in Q.quality_report(spark, mid_dir, root).collect()}
+    assert len(before) == 70
+
+    incremental_refresh(
+        spark, raw_redelivery(spark, mid_dir), raw_rosters(spark, mid_dir), root, J.AS_OF, Batch(), J.LOOKBACK_DAYS
+    )
+    plays = read_table(spark, table_path(root, "plays"))
+    repeated = plays.groupBy("play_key").count().where("count > 1").count()
+    after = {(r.table_name, r.column_name, r.check_name): r for r in Q.quality_report(spark, mid_dir, root).collect()}
+    assert after[("plays", "play_key", "unique")].failing == repeated
+    assert all(r.passed == (r.failing == 0) for r in after.values())
+
+    # Reports read the same stored state.
+    games = read_table(spark, table_path(root, "games")).count()
+    assert sum(r.n_games for r in R.season_summary(spark, mid_dir, root).collect()) == games
 
 
 def _tables(spark, **overrides):
@@ -84,8 +97,12 @@ def test_planted_violations_are_reported(spark):
     old = plays.selectExpr(*[c if c != "season_nbr" else "1990L AS season_nbr" for c in plays.columns])
     orphan = plays.selectExpr(*[c if c != "game_id" else "'missing' AS game_id" for c in plays.columns])
     few = t["xa_fourth_downs"].limit(99)
+    twice = t["teams_players"].unionByName(t["teams_players"])
+    stranger = t["teams_players"].selectExpr(*[c if c != "player_id" else "'00-2' AS player_id" for c in t["teams_players"].columns])
     assert _failing(spark, plays=plays.unionByName(null_key)) == {("plays", "play_key", "not_null"): 1}
     assert _failing(spark, plays=repeated) == {("plays", "play_key", "unique"): 1}
     assert _failing(spark, plays=old) == {("plays", "season_nbr", "season_range"): 1}
     assert _failing(spark, plays=orphan) == {("plays", "game_id", "relationship"): 1}
+    assert _failing(spark, teams_players=twice) == {("teams_players", "team_player_key", "unique"): 1}
+    assert _failing(spark, teams_players=stranger) == {("teams_players", "player_id", "relationship"): 1}
     assert _failing(spark, xa_fourth_downs=few) == {("xa_fourth_downs", "*", "row_count"): 1}

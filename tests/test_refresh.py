@@ -15,10 +15,9 @@ def test_refresh_plays_matches_reference_sql(spark, mid_dir):
     df = J.incremental_refresh_plays(spark, mid_dir, batch=batch)
     cols = [c for c in df.columns if c not in ("batch_id", "batch_ts")]
     assert_same_rows(df, J.REFRESH_PLAYS_SQL, mid_dir, cols)
-    # Rows taken from the batch carry this run's id; all of them are in the window.
-    stamped = df.where("batch_id = 'refresh-1'")
-    assert stamped.count() > 0
-    assert stamped.where("game_date < DATE '2024-01-01'").count() == 0
+    # Exactly the plays of the window carry this run's id, re-delivered or not.
+    assert df.where("game_date >= DATE '2024-01-01'").count() > 0
+    assert df.where("(batch_id = 'refresh-1') != (game_date >= DATE '2024-01-01')").count() == 0
 
 
 def test_refresh_games_and_dates_match_reference_sql(spark, mid_dir):
@@ -72,3 +71,22 @@ def test_repeated_batch_key_fails_before_writing(spark, small_dir):
 def test_delivery_with_repeated_keys_is_refused(spark, odd_dir):
     with pytest.raises(DuplicateKeyError):
         J.incremental_refresh_plays(spark, odd_dir)
+
+
+def test_refreshed_model_tables_keep_a_try_recoded_as_a_punt(spark, mid_dir):
+    from gridiron.plans.storage import read_table, table_path
+
+    root = J.new_workspace(spark, "refresh-test")
+    kicks = J.incremental_refresh_field_goals(spark, mid_dir, root)
+    downs = read_table(spark, table_path(root, "xa_fourth_downs"))
+    plays = read_table(spark, table_path(root, "plays"))
+    window = plays.where("game_date >= DATE '2024-01-01'")
+    # Every try of the refreshed window is there once per copy of the play and calendar row.
+    tries = window.where("is_field_goal_attempt").select("play_key").distinct()
+    assert tries.join(kicks, "play_key", "left_anti").count() == 0
+    recoded = kicks.join(plays.where("NOT is_field_goal_attempt"), "play_key", "left_semi")
+    old = J._built(spark, mid_dir, None, ["xa_field_goals"])
+    before = read_table(spark, table_path(old, "xa_field_goals"))
+    assert recoded.join(before, "play_key", "left_anti").count() == 0
+    attempts = window.where("is_fourth_down_attempt AND NOT is_field_goal_attempt").select("play_key").distinct()
+    assert attempts.join(downs, "play_key", "left_anti").count() == 0

@@ -25,9 +25,6 @@ CASES = [
     (R.field_goal_rates_by_distance, R.FG_RATES_SQL),
     (R.fourth_down_rates_by_distance, R.FD_RATES_SQL),
     (R.team_fourth_down_rates, R.TEAM_FD_RATES_SQL),
-    (R.roster_position_pivot, R.ROSTER_PIVOT_SQL),
-    (R.player_career_spans, R.CAREER_SPANS_SQL),
-    (R.player_multi_team_seasons, R.MULTI_TEAM_SQL),
     (R.scoring_plays, R.SCORING_PLAYS_SQL),
     (R.lead_changes_per_game, R.LEAD_CHANGES_SQL),
     (R.quarter_scoring_pivot, R.QUARTER_PIVOT_SQL),

@@ -49,3 +49,30 @@ def test_quality_counters_match_brute_force(spark, odd_dir):
         want[source] = (n, no_poss, n - distinct)
     assert {k: v[:3] for k, v in got.items()} == want
     assert sum(v[3] for v in got.values()) > 0
+
+
+def test_table_of_several_files_streams_in_several_batches(spark, small_dir):
+    """A stop between two micro-batches and a play repeated across them change nothing."""
+    from gridiron.plans.storage import new_workspace, read_table
+    from gridiron.sources.tables import raw_plays
+    from gridiron.streaming import plays as S
+
+    folder, root = new_workspace(spark, "stream-source"), new_workspace(spark, "stream-test")
+    raw = raw_plays(spark, small_dir)
+    halves = [raw.where("pmod(hash(play_id), 2) = 0"), raw.where("pmod(hash(play_id), 2) = 1").union(raw.limit(50))]
+    for half in halves:
+        half.repartition(3).write.mode("append").parquet(f"{folder}/play_by_play.parquet")
+        board = J.stream_game_scoreboard(spark, folder, root)
+        counts = J.stream_play_quality_counts(spark, folder, root)
+        staged = J.stream_staged_plays(spark, folder, root)
+    whole = J.stream_game_scoreboard(spark, small_dir)
+    assert sorted(map(tuple, board.collect())) == sorted(map(tuple, whole.collect()))
+    assert sum(r.n_rows for r in counts.collect()) == raw.count() + 50
+    assert staged.count() == T.staged_plays(spark, folder).count()
+
+    # One file at a time, the smallest limit, gives the same rows.
+    slow = S.read_play_stream(spark, f"{folder}/play_by_play.parquet", raw.schema, max_bytes="1")
+    query = S.stream_staged_plays(slow, f"{root}/slow", f"{root}/slow-checkpoint")
+    query.awaitTermination()
+    assert len(query.recentProgress) > 1
+    assert read_table(spark, f"{root}/slow").count() == staged.count()

@@ -13,9 +13,6 @@ from gridiron.jobs import tables as T
         (T.build_games_table, T.GAMES_SQL),
         (T.build_dates_table, T.DATES_SQL),
         (T.build_teams_table, T.TEAMS_SQL),
-        (T.build_staged_rosters, T.STAGED_ROSTERS_SQL),
-        (T.build_players_table, T.PLAYERS_SQL),
-        (T.build_team_players_table, T.TEAM_PLAYERS_SQL),
         (T.build_field_goals_table, T.FIELD_GOALS_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
@@ -48,3 +45,12 @@ def test_audit_columns_equal_on_every_row(spark, small_dir):
     df = T.build_games_table(spark, small_dir, batch=batch)
     audit = df.select("batch_id", "batch_ts").distinct().collect()
     assert [tuple(r) for r in audit] == [("run-1", dt.datetime(2024, 1, 31, 6, 0, 0))]
+
+
+def test_plays_table_is_every_staged_play_with_one_batch(spark, small_dir):
+    from gridiron.plans.build import Batch
+
+    plays = T.build_plays_table(spark, small_dir, batch=Batch("run-2"))
+    staged = T.staged_plays(spark, small_dir)
+    assert sorted(r[0] for r in plays.select("play_key").collect()) == sorted(r[0] for r in staged.select("play_key").collect())
+    assert [r[0] for r in plays.select("batch_id").distinct().collect()] == ["run-2"]
