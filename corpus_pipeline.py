@@ -19,7 +19,7 @@ from gridiron.sources.tables import read_source
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
     """Every row as one struct ``row``, beside the columns operators read."""
-    return docs.select(F.struct("*").alias("row"), "*")
+    return docs.select(F.struct("*").alias("row"), "text", "source", "lang", "n_chars")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

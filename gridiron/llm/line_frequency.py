@@ -40,7 +40,7 @@ def store_common_lines(
 ) -> int:
     """Store the hashes of lines above both limits in a new folder; return the number of shards."""
 
-    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in pieces(batches):
             rows = []
             for t, h in zip(texts, batch.column("host").to_pylist()):

@@ -66,7 +66,7 @@ def _compare(tiles: Iterator[pd.DataFrame], radius: int) -> Iterator[pd.DataFram
     for frame in tiles:
         found = []
         for a, b in zip(frame["here"], frame["there"]):
-            a, b = np.asarray(a), np.asarray(b)
+            a, b = np.asarray(a).view(np.uint64), np.asarray(b).view(np.uint64)
             left, right = [], []
             for start in range(0, len(a), 256):
                 near = np.bitwise_count(a[start : start + 256, None] ^ b[None, :]) <= radius
@@ -76,7 +76,7 @@ def _compare(tiles: Iterator[pd.DataFrame], radius: int) -> Iterator[pd.DataFram
             left, right = np.concatenate(left), np.concatenate(right)
             if len(left):
                 both, at = np.unique(np.concatenate((a[left], b[right])), return_inverse=True)
-                found.append(np.stack((both, both[_roots(len(both), at[: len(left)], at[len(left) :])])))
+                found.append(np.stack((both, both[_roots(len(both), at[: len(left)], at[len(left) :])])).view(np.int64))
         pairs = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
         pairs = pairs[:, pairs[0] != pairs[1]]
         yield pd.DataFrame({"node": pairs[0], "root": pairs[1]})

@@ -17,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,9 +82,7 @@ def build_forest(table: DataFrame, folder: str, key: str = "vec_id", vector: str
     shards = 1 + count // 1_000_000
     forest = Forest(folder, trees, shards, dimensions, count, neighbours, halves)
 
-    def store(batches: Iterator[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
+    def store(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for i, frame in enumerate(batches):
             block = TaskContext.get().partitionId() << 12 | i
             vectors = np.array(frame["vector"].tolist(), np.float64)
