@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridiron.jobs import sql_text as q
 from gridiron.operators import audits, feed
-from gridiron.operators.identity import malformed_identities, pass_pairs, repair_candidates
+from gridiron.operators.identity import malformed_identities, pass_pairs, repair_candidates, resolve_player_ids
 from gridiron.operators.staging import STAGED_PLAY_SUMMARY, stage_rosters_typed
 from gridiron.plans.storage import new_workspace, read_table, write_table
 from gridiron.plans.warehouse import Warehouse
@@ -75,6 +75,11 @@ def player_id_repair_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return repair_candidates(pass_pairs(w.staged), malformed_identities(stage_rosters_typed(w.raw_rosters)))
 
 
+def resolve_missing_player_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids for roster rows that lack one, from the same person's other roster rows."""
+    return resolve_player_ids(Warehouse.shared(spark, folder).raw_rosters)
+
+
 def type_game_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The per-game feed, typed."""
     return feed.type_game_feed(Warehouse.shared(spark, folder).raw_game_feed)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridiron.jobs import sql_text as q
+from gridiron.jobs.refresh import AS_OF, LOOKBACK_DAYS
 from gridiron.operators import quality
-from gridiron.plans.build import BUILD_ORDER, build_all
+from gridiron.plans.build import BUILD_ORDER, Batch, build_all
+from gridiron.plans.refresh import incremental_refresh
 from gridiron.plans.storage import new_workspace, read_table, table_path
-from gridiron.sources.tables import raw_plays, raw_rosters
+from gridiron.sources.tables import raw_plays, raw_redelivery, raw_rosters
 
 
 def warehouse_tables(spark: SparkSession, folder: str, root: str | None = None) -> dict[str, DataFrame]:
@@ -47,6 +52,24 @@ def quality_report(spark: SparkSession, folder: str, root: str | None = None) ->
     return quality.quality_report(warehouse_tables(spark, folder, root))
 
 
+def refresh_and_check_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Refresh a warehouse with the re-delivered season, then report on the stored tables.
+
+    ``root`` names a built warehouse; without one a full build is made first. Each check
+    also tells how many rows its table has (``table_rows``).
+    """
+    if root is None:
+        root = new_workspace(spark, "quality")
+        build_all(spark, raw_plays(spark, folder), raw_rosters(spark, folder), root, min_fourth_downs=0)
+    incremental_refresh(
+        spark, raw_redelivery(spark, folder), raw_rosters(spark, folder), root, AS_OF, Batch(), LOOKBACK_DAYS, min_fourth_downs=0
+    )
+    tables = warehouse_tables(spark, folder, root)
+    counts = [t.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("table_rows")) for name, t in tables.items()]
+    report = quality.quality_report(tables).join(reduce(DataFrame.union, counts), "table_name")
+    return report.select("table_name", "column_name", "check_name", "table_rows", "failing", "passed")
+
+
 # Reference SQL (DuckDB) over the tables as built from the raw views.
 QUALITY_SEASON_RANGES_SQL = q.with_tables("""
     SELECT 'dates' AS table_name, count(*) FILTER (WHERE season_nbr < 1999 OR season_nbr > 2023) AS failing_rows FROM dates

@@ -142,6 +142,7 @@ def incremental_refresh(
     batch: Batch,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     current_season: int = CURRENT_SEASON,
+    min_fourth_downs: int = MIN_FOURTH_DOWN_ROWS,
 ) -> dict[str, DataFrame]:
     """The whole refresh, in dependency order; returns every refreshed table."""
     cutoff = cutoff_date(as_of, lookback_days)
@@ -149,5 +150,5 @@ def incremental_refresh(
     out["stg_play_by_play"] = _stored(spark, root, "stg_play_by_play")
     out["games"] = refresh_games(spark, root, cutoff, batch)
     out.update(rebuild_dimensions(spark, raw_rosters, root, batch))
-    out.update(refresh_model_tables(spark, root, cutoff, batch))
+    out.update(refresh_model_tables(spark, root, cutoff, batch, min_fourth_downs))
     return out

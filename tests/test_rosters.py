@@ -91,3 +91,17 @@ def test_roster_reports(spark):
     assert (a.first_season, a.last_season, a.n_seasons, a.n_teams, a.teams) == (2020, 2021, 2, 2, ["KC", "SF"])
     moved = [tuple(r) for r in reports.player_multi_team_seasons(bridge).select("season_nbr", "player_id", "n_teams").collect()]
     assert moved == [(2020, "a", 2)]
+
+
+def test_missing_ids_are_resolved_by_name_and_birth_date(spark):
+    rows = [
+        ("2020", "KC", " A. Man\t", "00-1", "1990-01-01"), ("2021", "KC", "A. Man", None, "1990-01-01 "),
+        ("2020", "KC", "B. Two", "00-2", "1991-01-01"), ("2021", "SF", "B. Two", " 00-3", "1991-01-01"), ("2022", "SF", "B. Two", "X2", "1991-01-01"),
+        ("2020", "KC", "C. No", "", "1992-01-01"), ("2020", "KC", None, "", "1990-01-01"), ("2020", "KC", "A. Man", "X", None),
+    ]
+    found = identity.resolve_player_ids(spark.createDataFrame(rows, "season string, team string, full_name string, gsis_id string, birth_date string"))
+    got = sorted((str(r.full_name), str(r.gsis_id), r.n_candidates, r.resolution, r.resolved_id) for r in found.collect())
+    assert got == [
+        ("A. Man", "None", 1, "resolved", "00-1"), ("A. Man", "X", 0, "unknown", None), ("B. Two", "X2", 2, "ambiguous", None),
+        ("C. No", "", 0, "unknown", None), ("None", "", 0, "unknown", None),
+    ]
