@@ -73,12 +73,17 @@ class Linear:
     def fit(cls, x: np.ndarray, y: np.ndarray, strength: float = 1.0, steps: int = 25) -> Linear:
         """Newton steps on the penalised likelihood."""
         mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
-        z = np.column_stack((np.ones(len(x)), (x - mean) / scale)).astype(np.float64)
+        z = np.column_stack((np.ones(len(x), np.float32), (x - mean) / scale))
         w, penalty = np.zeros(z.shape[1]), np.full(z.shape[1], strength)
         penalty[0] = 1e-3
         for _ in range(steps):
-            p = _sigmoid(z @ w)
-            step = np.linalg.solve((z * (p * (1 - p) + 1e-6)[:, None]).T @ z + np.diag(penalty), z.T @ (y - p) - penalty * w)
+            slope, curve = -penalty * w, np.diag(penalty)
+            for start in range(0, len(z), 2048):  # in blocks, so that only they are held in double precision
+                block = z[start : start + 2048].astype(np.float64)
+                p = _sigmoid(block @ w)
+                slope += block.T @ (y[start : start + 2048] - p)
+                curve += (block * (p * (1 - p) + 1e-6)[:, None]).T @ block
+            step = np.linalg.solve(curve, slope)
             w += step * min(1, 5 / (np.abs(step).max() + 1e-9))
             if np.abs(step).max() < 1e-4:
                 break
@@ -178,12 +183,15 @@ def train(
     others = row.where(slot < int(1_000_000 * max_free / total) + 1).limit(max_free)
     others = others.select(F.struct("row.id", F.lit(-1).alias("good")).alias("row"), "text", *meta)
     own = {name: F.col(name) for name in meta}
-    sample = _features(with_label.union(others), "row", "text", own).select("row.good", "row.id", "text_features", "meta_features").toPandas()
-    sample = sample.sort_values(["id", "good"]).reset_index(drop=True)
-    stack = lambda rows, name, width: np.stack(rows[name]) if len(rows) else np.empty((0, width), np.float32)
-    views = lambda rows: (stack(rows, "text_features", PAIR_BUCKETS + STYLE), stack(rows, "meta_features", META_BUCKETS))
-    labelled, free = sample[sample["good"] >= 0], sample[sample["good"] < 0]
-    return co_train(*views(labelled), labelled["good"].to_numpy(np.int64), *views(free), rounds, confident)
+    sample = _features(with_label.union(others), "row", "text", own).select("row.good", "row.id", "text_features", "meta_features").toArrow()
+    sample = sample.sort_by([("id", "ascending"), ("good", "ascending")])
+    good = sample["good"].to_numpy()
+    text_view, meta_view = (
+        sample[name].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(good), width)
+        for name, width in (("text_features", PAIR_BUCKETS + STYLE), ("meta_features", META_BUCKETS))
+    )
+    known, free = good >= 0, good < 0
+    return co_train(text_view[known], meta_view[known], good[known].astype(np.int64), text_view[free], meta_view[free], rounds, confident)
 
 
 def classify(
