@@ -84,6 +84,7 @@ def test_pipeline_stages_take_effect(spark):
     passage = " ".join(f"common{k}" for k in range(60))
     rows = [(i, f"{body(i)}\n{passage if i < 3 else ''}", "en", "news", None) for i in range(1, 30)]
     rows += [(50, body(5) + "\n", "en", "news", None), (60, "12 34", "en", "news", None), (61, None, None, None, None)]
+    rows += rows[10:12]  # delivered twice
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     folder = new_workspace(spark, "test")
     docs.write.parquet(f"{folder}/documents.parquet")
@@ -95,6 +96,7 @@ def test_pipeline_stages_take_effect(spark):
         kept[name] = {r.doc_id: r for r in left.collect()}
     assert set(kept["language identification"]) == set(range(1, 30)) | {50}
     assert set(kept["simhash near-duplicates"]) == set(range(1, 30))
+    assert left.count() == 29
     cut = kept["repeated passages"]
     assert "common" not in cut[1].text and cut[1].text.startswith(body(1)) and cut[1].n_chars == len(cut[1].text)
     packed = corpus_pipeline.run(spark, folder)
