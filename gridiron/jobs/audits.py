@@ -8,12 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridiron.functions import cutoff_date
 from gridiron.jobs import sql_text as q
+from gridiron.jobs.refresh import AS_OF, LOOKBACK_DAYS
 from gridiron.operators import audits, feed
+from gridiron.operators.changes import delivery_changes
 from gridiron.operators.identity import malformed_identities, pass_pairs, repair_candidates, resolve_player_ids
-from gridiron.operators.staging import STAGED_PLAY_SUMMARY, stage_rosters_typed
+from gridiron.operators.reports import with_fingerprint
+from gridiron.operators.staging import STAGED_PLAY_SUMMARY, stage_plays, stage_rosters_typed
 from gridiron.plans.storage import new_workspace, read_table, write_table
 from gridiron.plans.warehouse import Warehouse
+from gridiron.sources.tables import raw_redelivery
 
 
 def deduplicated_plays(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +59,15 @@ def quarantine_roster_rows(spark: SparkSession, folder: str, root: str | None =
     return _quarantine(spark, rows, "roster_rows", root)
 
 
+def redelivery_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays that the redelivery adds, withdraws or corrects, and whether a refresh picks them up."""
+    path = f"{new_workspace(spark, 'redelivery')}/plays"
+    write_table(with_fingerprint(stage_plays(raw_redelivery(spark, folder))), path)
+    return delivery_changes(
+        Warehouse.shared(spark, folder).fingerprinted, read_table(spark, path), cutoff_date(AS_OF, LOOKBACK_DAYS)
+    )
+
+
 def player_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct name spellings per player id across participant columns."""
     return audits.player_name_variants(Warehouse.shared(spark, folder).staged)

@@ -52,19 +52,24 @@ def quality_report(spark: SparkSession, folder: str, root: str | None = None) ->
     return quality.quality_report(warehouse_tables(spark, folder, root))
 
 
+def refreshed_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> str:
+    """Refresh all tables under ``root``, or of a fresh full build, with the redelivery; return the root."""
+    if root is None:
+        root = new_workspace(spark, "refreshed")
+        build_all(spark, raw_plays(spark, folder), raw_rosters(spark, folder), root, min_fourth_downs=0)
+    incremental_refresh(
+        spark, raw_redelivery(spark, folder), raw_rosters(spark, folder), root, AS_OF, Batch(), LOOKBACK_DAYS, min_fourth_downs=0
+    )
+    return root
+
+
 def refresh_and_check_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Refresh a warehouse with the re-delivered season, then report on the stored tables.
 
     ``root`` names a built warehouse; without one a full build is made first. Each check
     also tells how many rows its table has (``table_rows``).
     """
-    if root is None:
-        root = new_workspace(spark, "quality")
-        build_all(spark, raw_plays(spark, folder), raw_rosters(spark, folder), root, min_fourth_downs=0)
-    incremental_refresh(
-        spark, raw_redelivery(spark, folder), raw_rosters(spark, folder), root, AS_OF, Batch(), LOOKBACK_DAYS, min_fourth_downs=0
-    )
-    tables = warehouse_tables(spark, folder, root)
+    tables = warehouse_tables(spark, folder, refreshed_warehouse(spark, folder, root))
     counts = [t.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("table_rows")) for name, t in tables.items()]
     report = quality.quality_report(tables).join(reduce(DataFrame.union, counts), "table_name")
     return report.select("table_name", "column_name", "check_name", "table_rows", "failing", "passed")

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridiron.jobs import sql_text as q
+from gridiron.jobs.quality import refreshed_warehouse
 from gridiron.operators import progression, ratings, reports
+from gridiron.plans.storage import read_table, write_table
 from gridiron.plans.warehouse import Warehouse
 
 
@@ -471,6 +473,21 @@ def player_game_log(spark: SparkSession, folder: str, root: str | None = None) -
     ))
 
 
+def publish_report_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write player, game and season report tables from the tables stored under ``root``.
+
+    The reports go to ``reports/`` under the root; the season report is returned. Without a
+    root, a warehouse is built and refreshed with the redelivery first.
+    """
+    root = root or refreshed_warehouse(spark, folder)
+    published = (
+        player_season_passing, player_season_rushing, player_season_receiving, game_team_stats, season_summary,
+    )
+    for report in published:
+        write_table(report(spark, folder, root), f"{root}/reports/{report.__name__}")
+    return read_table(spark, f"{root}/reports/{season_summary.__name__}")
+
+
 PLAYER_GAME_LOG_SQL = q.with_staged("""
     , credits AS (
         SELECT game_id, season_nbr, game_date, passer_player_id AS player_id,

@@ -84,6 +84,9 @@ def fit_logistic(
                 for j in range(i, k):
                     hess[i, j] = hess[j, i] = row[f"h{i}_{j}"]
             hess = hess + precision
+            size = np.sqrt(np.diag(hess))
+            if not size.all() or np.linalg.eigvalsh(hess / np.outer(size, size))[0] < 1e-12:
+                raise ValueError("the data has no unique finite logistic fit")
             step = np.linalg.solve(hess, grad)
             beta = beta + step
             if np.max(np.abs(step)) < tol * (1.0 + np.max(np.abs(beta))):
