@@ -34,7 +34,11 @@ def test_full_build_then_refresh_then_report_reads_the_stored_tables(spark, mid_
 
     # Reports read the same stored state.
     games = read_table(spark, table_path(root, "games")).count()
-    assert sum(r.n_games for r in R.season_summary(spark, mid_dir, root).collect()) == games
+    summary = R.season_summary(spark, mid_dir, root)
+    assert sum(r.n_games for r in summary.collect()) == games
+    assert sorted(R.publish_report_tables(spark, mid_dir, root).collect()) == sorted(summary.collect())
+    passing = read_table(spark, f"{root}/reports/player_season_passing")
+    assert sorted(passing.collect(), key=str) == sorted(R.player_season_passing(spark, mid_dir, root).collect(), key=str)
 
 
 def _tables(spark, **overrides):
