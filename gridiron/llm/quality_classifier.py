@@ -165,7 +165,7 @@ def train(
     rounds: int = 3,
     confident: float = 0.95,
 ) -> Classifier:
-    """Train on at most ``max_labelled`` labelled and ``max_free`` other rows of ``docs``.
+    """Train on at most ``max_labelled`` labelled and ``max_free`` other documents.
 
     ``labels`` has the key and a ``label`` of 1 for good and 0 for bad; null labels and keys
     are left out. A view passes on judgements with a probability of at least ``confident``.
@@ -178,12 +178,18 @@ def train(
     with_label = row.join(F.broadcast(chosen), F.col("row.id") == F.col("labelled")).select(
         F.struct("row.id", "good").alias("row"), "text", *meta
     )
-    total = max(docs.count(), 1)
-    slot = F.pmod(F.xxhash64("row.id", F.lit(1)), F.lit(1_000_000))
-    others = row.where(slot < int(1_000_000 * max_free / total) + 1).limit(max_free)
+    # A tenth below the limit, so that chance does not carry the sample over it.
+    rate = 0.9 * max_free / max(docs.count(), 1)
+    others = row.where(F.pmod(F.xxhash64("row.id", F.lit(1)), F.lit(1 << 32)) < rate * (1 << 32))
     others = others.select(F.struct("row.id", F.lit(-1).alias("good")).alias("row"), "text", *meta)
     own = {name: F.col(name) for name in meta}
-    sample = _features(with_label.union(others), "row", "text", own).select("row.good", "row.id", "text_features", "meta_features").toArrow()
+
+    def views(rows: DataFrame, most: int) -> DataFrame:
+        """Features of at most ``most`` keys; a key's repeated rows count once."""
+        once = _features(rows, "row", "text", own).groupBy("row").agg(F.min(F.struct("text_features", "meta_features")).alias("view"))
+        return once.limit(most).select("row.*", "view.*")
+
+    sample = views(with_label, max_labelled).union(views(others, max_free)).toArrow()
     sample = sample.sort_by([("id", "ascending"), ("good", "ascending")])
     good = sample["good"].to_numpy()
     text_view, meta_view = (
