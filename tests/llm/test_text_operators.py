@@ -247,6 +247,9 @@ def test_quality_classifier_on_held_out_documents(spark, no_docs):
     found = {r.doc_id: r for r in quality_classifier.classify(docs, model).collect()}
     assert len(found) == len(rows)
     assert sum(found[i].kept != (i % 5 != 0) for i in range(300, 600)) <= 3
+    copies = docs.where("doc_id IN (0, 400)").crossJoin(spark.range(1000)).drop("id")
+    again = quality_classifier.train(docs.union(copies), labels)  # repeated rows teach nothing new
+    assert np.allclose(again.combined.weights, model.combined.weights)
     unlabelled = quality_classifier.train(docs, labels.limit(0))
     assert {(r.score, r.kept) for r in quality_classifier.classify(docs, unlabelled).collect()} == {(1.0, True)}
     assert quality_classifier.classify(no_docs, model).count() == 0
