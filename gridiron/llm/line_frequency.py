@@ -1,7 +1,7 @@
 """Removing lines that many documents of a host share, such as menus and notices.
 
 Lines are normalised and hashed; the different documents that hold each line are counted
-per host. Lines above the limits are removed, and a document that loses most of its words
+per host. Lines that a large enough share or number of them hold are removed, and a document that loses most of its words
 is rejected. Documents with the same text count once, so copies alone do not make a line
 common.
 """
@@ -32,13 +32,22 @@ def _line_keys(text: bytes | None, host: str | None) -> list[int]:
     return [xxhash.xxh64_intdigest(b" ".join(words), seed) for line in same if (words := line.split())]
 
 
+#: Lines of a large host are compared with its size in so many groups, so that none holds them all.
+HOST_PARTS = 32
 _ONE_DIGIT = bytes.maketrans(b"123456789", b"000000000")
 
 
 def store_common_lines(
-    docs: DataFrame, folder: str, text: str, host: str, max_documents: int, max_share: float, shard_bytes: int = 1 << 30
+    docs: DataFrame,
+    folder: str,
+    text: str,
+    host: str,
+    max_documents: int,
+    max_share: float,
+    always_common: int,
+    shard_bytes: int = 1 << 30,
 ) -> int:
-    """Store the hashes of lines above both limits in a new folder; return the number of shards."""
+    """Store the hashes of common lines in a new folder; return the number of shards."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in pieces(batches):
@@ -53,10 +62,13 @@ def store_common_lines(
     rows = docs.select(F.col(host).cast("string").alias("host"), F.col(text).cast("binary").alias("text"))
     shards = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes
     held = rows.mapInArrow(lines, "host long, line long, document long").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
-    # A host's own count is its row with line 0; only lines over the absolute limit are compared with it.
-    over = held.where((F.col("line") == 0) | (F.col("n") > max_documents))
-    sizes = over.where("line = 0").select("host", F.col("n").alias("documents"))
-    common = over.where("line != 0").join(sizes, "host").where(F.col("n") > max_share * F.col("documents")).select("line")
+    # A host's own count is its row with line 0. In smaller hosts, max_documents is already more than max_share.
+    large = held.where((F.col("line") == 0) & (F.col("n") * max_share > max_documents))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("part")
+    sizes = large.select("host", F.col("n").alias("documents"), parts)
+    over = held.where((F.col("line") != 0) & (F.col("n") > max_documents)).withColumn("part", F.pmod("line", F.lit(HOST_PARTS)).cast("int"))
+    share = F.coalesce(F.col("n") > max_share * F.col("documents"), F.lit(True))
+    common = over.join(sizes, ["host", "part"], "left").where(share | (F.col("n") > always_common)).select("line")
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
@@ -93,8 +105,9 @@ def filter_common_lines(
     key: str = "doc_id",
     text: str = "text",
     host: str = "source",
-    max_documents: int = 100,
+    max_documents: int = 4,
     max_share: float = 0.02,
+    always_common: int = 10_000,
     least_left: float = 0.5,
 ) -> DataFrame:
     """One row per row of ``docs``: its key, counts over its whole text, and the verdict.
@@ -103,14 +116,17 @@ def filter_common_lines(
     - ``n_symbols``: characters of ``#*$%&|<>``; ``n_dup_lines``: lines equal to an earlier one;
     - ``n_repeat_words``: words in windows of three that occur again in the text;
     - ``base_failed``: under 50 words, or over half of them repeated;
-    - ``n_common_words`` and ``clean_text``: words in lines that more than ``max_documents``
-      and more than ``max_share`` of the host's documents hold, and the text without those;
+    - ``n_common_words`` and ``clean_text``: words in common lines, and the text without those;
     - ``kept``: not ``base_failed``, and at least ``least_left`` of the words are left.
 
+    A line is common if more than ``max_share`` of its host's documents hold it, and more than
+    ``max_documents``, since a few may share a line by chance. In a very large host, more than
+    ``always_common`` documents are enough, whatever their share.
+
     A null text is empty. Rows with a null host form one host. ``folder``: a new folder that
     all workers can read and write.
     """
-    shards = store_common_lines(docs, folder, text, host, max_documents, max_share)
+    shards = store_common_lines(docs, folder, text, host, max_documents, max_share, always_common)
 
     def run(texts: list[bytes | None], hosts: pa.Array) -> list:
         n_words, repeated = _repeated_words(texts)

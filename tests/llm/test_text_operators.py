@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridiron.llm import (
@@ -179,6 +180,23 @@ def test_common_lines_are_removed_per_host(spark, docs, by_id, no_docs):
     assert line_frequency.filter_common_lines(no_docs, new_workspace(spark, "test")).count() == 0
 
 
+def test_the_same_share_makes_lines_common_in_hosts_of_any_size(spark):
+    words = lambda name, i: " ".join(f"{name}{'abcdefghij'[i // 100]}{'abcdefghij'[i // 10 % 10]}{'abcdefghij'[i % 10]}{k}" for k in "abcdefgh" * 8)
+    own = lambda name, i: words(name, i) + " " + " ".join(f"w{'abcdefghij'[k % 10]}{'abcdefghij'[k // 10]}" for k in range(70))
+    rows = []
+    for name, size in (("small", 50), ("large", 800)):
+        for i in range(size):
+            lines = [own(name, i), *["home about contact"] * (i % 10 == 0), *["rare line"] * (i < size // 100)]
+            rows.append((len(rows), "\n".join(lines), name, i))
+    made = spark.createDataFrame(rows, "doc_id long, text string, source string, i int")
+    found = {r.doc_id: r for r in line_frequency.filter_common_lines(made, new_workspace(spark, "test")).collect()}
+    assert all(found[n].n_common_words == (3 if i % 10 == 0 else 0) for n, _, _, i in rows)
+    assert all("home" not in r.clean_text for r in found.values())
+    # Many documents are enough, though they are a small share of the host.
+    found = line_frequency.filter_common_lines(made, new_workspace(spark, "test"), max_share=0.5, always_common=60)
+    assert {(r.source, r.n) for r in found.join(made.select("doc_id", "source"), "doc_id").where("n_common_words > 0").groupBy("source").agg(F.count("*").alias("n")).collect()} == {("large", 80)}
+
+
 def test_languages_of_held_out_texts(spark, docs, no_docs):
     rng = random.Random(1)
     syllables = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ung", "ein", "ßt"], "cc": ["ción", "que", "ado", "ñez"]}
