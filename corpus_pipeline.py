@@ -23,8 +23,14 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, whose language cannot be told."""
-    found = language_id.identify(_whole_rows(docs), language_id.learn_profiles(docs), key="row")
+    """Drop documents without a letter, whose language cannot be told.
+
+    If no document names its language, none can be learned; all with a letter are then kept.
+    """
+    profiles = language_id.learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(_whole_rows(docs), profiles, key="row")
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("row.*")
 
 

@@ -101,3 +101,10 @@ def test_pipeline_stages_take_effect(spark):
     assert "common" not in cut[1].text and cut[1].text.startswith(body(1)) and cut[1].n_chars == len(cut[1].text)
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(range(1, 30))
+
+
+def test_documents_with_letters_stay_when_no_language_is_named(spark):
+    rows = [(1, "some words", None), (2, "漢字", None), (3, "12 34 !?", None), (4, None, None), (5, "1\nй", None)]
+    docs = spark.createDataFrame([(*r, "news", 1) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2, 5}
