@@ -41,13 +41,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, once.
+    """Keep one document of each group of near-duplicates: the one with the smallest id.
 
-    Rows that repeat an id are one document; rows without an id are not kept.
+    Every row counts as a document of its own, also one without an id or with the id of another.
     """
-    groups = simhash.near_duplicates(docs, new_workspace(spark, "simhash"))
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    root = new_workspace(spark, "simhash")
+    # Rows with an id come first. The number is stored, so that every later read finds the same.
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    write_table(docs.select(F.struct("*").alias("row"), place.alias("place")), f"{root}/rows")
+    rows = read_table(spark, f"{root}/rows")
+    groups = simhash.near_duplicates(rows.select("place", "row.text"), f"{root}/groups", key="place")
+    first = groups.where("place.number = component_id.number").select("place.number")
+    return rows.join(first, rows["place.number"] == first["number"], "left_semi").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

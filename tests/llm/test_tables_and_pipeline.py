@@ -108,3 +108,12 @@ def test_documents_with_letters_stay_when_no_language_is_named(spark):
     docs = spark.createDataFrame([(*r, "news", 1) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2, 5}
+
+
+def test_near_duplicates_are_told_by_row_and_not_by_id(spark):
+    body = lambda i: " ".join(f"{'abcdefghij'[k % 10]}{k * i % 97}word{i}" for k in range(80))
+    rows = [(None, body(1)), (None, body(2)), (7, body(3)), (7, body(4)), (9, body(3)), (None, body(4)), (3, body(5)), (3, body(5))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([*rows[:4], rows[6]], key=str)
