@@ -1,7 +1,7 @@
 """URL filter: block and allow rules, and boosted trees for URLs no rule covers.
 
 The trees see lexical features alone: length, depth, share of digits, entropy, number of
-parameters, and how often labelled URLs with the same host suffix are blocked. Everything
+parameters, and how many of the other rules for the same host suffix block. Everything
 runs as DataFrame expressions.
 """
 
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 BLOCK, ALLOW = "block", "allow"
 FEATURES = ["length", "host_length", "depth", "digit_ratio", "entropy", "parameters", "top_suffix_rate", "suffix_rate"]
+#: With fewer other rules, the rate of a suffix mostly tells which rule was left out.
+LEAST_RULES = 5
 
 
 def url_host(url: Column) -> Column:
@@ -61,11 +63,19 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
     }
 
 
-def _suffix_rates(rows: DataFrame, labelled: DataFrame, suffix: str, rate: str) -> DataFrame:
-    """Add the smoothed share of blocked URLs among labelled ones with the same suffix."""
-    counts = labelled.groupBy(F.col(suffix).alias("known")).agg(((F.sum("label") + 1) / (F.count("label") + 2)).alias(rate))
-    joined = rows.join(counts, rows[suffix] == counts["known"], "left").drop("known")
-    return joined.withColumn(rate, F.coalesce(rate, F.lit(0.5)))
+def _suffix_rates(rows: DataFrame, labelled: DataFrame, suffix: str, rate: str, overall: float) -> DataFrame:
+    """Add the share of blocking rules among those that decide URLs with the same suffix.
+
+    A URL's own rule is left out, since it is what labels the URL. The share is drawn towards
+    ``overall``, and equals it if fewer than ``LEAST_RULES`` other rules are left.
+    """
+    kinds = labelled.select(F.col(suffix).alias("known"), "rule", "label").distinct()
+    counts = kinds.groupBy("known").agg(F.count("label").alias("n_rules"), F.sum("label").alias("n_blocking"))
+    joined = rows.join(counts, rows[suffix] == counts["known"], "left")
+    others = F.col("n_rules") - F.col("label").isNotNull().cast("int")
+    blocking = F.col("n_blocking") - F.coalesce("label", F.lit(0.0))
+    share = F.when(others >= LEAST_RULES, (blocking + overall) / (others + 1)).otherwise(overall)
+    return joined.withColumn(rate, share).drop("known", "n_rules", "n_blocking")
 
 
 def filter_urls(
@@ -100,8 +110,9 @@ def filter_urls(
     classes = labelled.agg(F.count("label").alias("n"), F.count_if(F.col("label") == 1).alias("blocked")).first()
     if 0 < classes.blocked < classes.n:
         described = rows.withColumns(lexical_features(F.col("url"), F.col("host"), F.col("path")))
-        described = _suffix_rates(described, labelled, "top_suffix", "top_suffix_rate")
-        described = _suffix_rates(described, labelled, "suffix", "suffix_rate")
+        overall = classes.blocked / classes.n
+        described = _suffix_rates(described, labelled, "top_suffix", "top_suffix_rate", overall)
+        described = _suffix_rates(described, labelled, "suffix", "suffix_rate", overall)
         sample = described.where("decided IS NOT NULL").orderBy(F.xxhash64("url"), "url").limit(max_training_rows)
         model = Pipeline(
             stages=[

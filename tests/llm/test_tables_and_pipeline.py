@@ -71,6 +71,27 @@ def test_url_rules_and_learned_verdicts(spark):
     assert url_filter.filter_urls(pages.limit(0), rules).count() == 0
 
 
+def test_url_trees_judge_hosts_whose_rule_is_held_out(spark):
+    rng = np.random.default_rng(5)
+    word = lambda: "".join(rng.choice(list("abcdefghijklmnop"), rng.integers(4, 9)))
+    odd = lambda host: f"http://{word()}.{host}/{rng.integers(10**9, 10**12)}?a=1&b=2&c={word()}"
+    plain = lambda host: f"http://{word()}.{host}/{word()}/{word()}/{word()}"
+    judge = lambda urls, rules: {
+        r.page_id: r.verdict for r in url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    }
+    # Each suffix has one rule: how a URL looks must decide, not its suffix. A tenth of the labelled URLs look otherwise.
+    urls = [(plain if i % 10 == 0 else odd)("spam.com") for i in range(300)]
+    urls += [(odd if i % 10 == 0 else plain)("good.org") for i in range(300)]
+    urls += [plain("new1.com") for _ in range(50)] + [odd("new1.org") for _ in range(50)]
+    found = judge(urls, {"spam.com/": "block", "good.org/": "allow"})
+    assert sum(found[i] == ("allow" if i < 650 else "block") for i in range(600, 700)) >= 80
+    # Many rules for a suffix agree: that decides for URLs that look alike.
+    hosts = [f"{name}.{suffix}" for suffix in ("bad", "fit") for name in "abcdefgh"]
+    rules = {f"{host}/": "block" if host.endswith("bad") else "allow" for host in hosts if host[0] != "h"}
+    found = judge([plain(host) for host in hosts for _ in range(12)], rules)
+    assert [found[i] for i in range(len(found))] == ["block"] * 96 + ["allow"] * 96
+
+
 def test_connected_components_of_chains_stars_and_pairs(spark):
     chain = [(i, i + 1) for i in range(100, 164)]
     star = [(7, i) for i in range(1000, 1200)]
