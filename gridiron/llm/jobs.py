@@ -7,6 +7,7 @@ variable ``TOKENIZER_DIR`` names, unless a folder is given.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridiron.llm import (
     byte_bpe,
+    centroids,
     language_id,
     language_model,
     line_frequency,
@@ -122,3 +124,21 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
     """Every document's tokens packed into sequences of at most 4096, one row per piece."""
     packed = packing.pack(read_source(spark, folder, "documents"), tokenizer_file(WORD_BPE, tokenizers))
     return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding after ten rounds of k-means with eight centroids."""
+    order = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    found = centroids.cluster(read_source(spark, folder, "embeddings"), new_workspace(spark, "clusters"), order)
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids.tolist()]
+    names = spark.createDataFrame(list(enumerate(digests)), "cluster long, centroid_sha256 string")
+    sums = found.rows.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("sum"))
+    totals = sums.join(names, "cluster").crossJoin(sums.agg(F.sum("sum").alias("all")))  # one row per cluster
+    return found.rows.join(F.broadcast(totals), "cluster").select(
+        "vec_id",
+        F.col("cluster").cast("int").alias("cluster"),
+        "distance",
+        F.col("sum").cast("long").alias("cluster_inertia"),
+        F.col("all").cast("long").alias("inertia"),
+        "centroid_sha256",
+    )
