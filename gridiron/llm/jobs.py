@@ -21,6 +21,7 @@ from gridiron.llm import (
     line_frequency,
     packing,
     quality_classifier,
+    secret_scan,
     simhash,
     substring_dedup,
     url_filter,
@@ -142,3 +143,18 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
         F.col("all").cast("long").alias("inertia"),
         "centroid_sha256",
     )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts, a digest and the places of all that was found."""
+    base = [secret_scan.ASSIGN, secret_scan.ACCESS, secret_scan.HEX]
+    rules = [*base, *secret_scan.FORMATS]
+    found = secret_scan.find_secrets(read_source(spark, folder, "documents"), rules, new_workspace(spark, "secrets"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda rule: F.size(F.filter("spans", lambda s: s["kind"] == rule.kind)).cast("long").alias(f"n_{rule.kind}")
+    return found.select(
+        "doc_id",
+        *map(count, base),
+        F.sha2(listed(F.filter("spans", lambda s: s["place"] < len(base))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
