@@ -22,7 +22,7 @@ from gridiron.functions.kicks import (
     to_degrees,
 )
 from gridiron.functions.numbers import is_decimal_text, int_or_zero, numeric_flag, safe_string
-from gridiron.functions.text import FRANCHISE_ALIASES, franchise_code, left_chars, nullif_blank
+from gridiron.functions.text import FRANCHISE_ALIASES, franchise_code, left_chars, nullif_blank, trimmed
 
 __all__ = [
     "FRANCHISE_ALIASES",
@@ -43,6 +43,7 @@ __all__ = [
     "month_name",
     "month_name_short",
     "nullif_blank",
+    "trimmed",
     "numeric_flag",
     "row_fingerprint",
     "safe_string",

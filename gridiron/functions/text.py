@@ -21,9 +21,18 @@ FRANCHISE_ALIASES: dict[str, tuple[str, ...]] = {
 }
 
 
+# White space of any kind: ASCII and the Unicode spaces, such as the no-break space.
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def trimmed(value) -> Column:
+    """The text without white space of any kind at either end."""
+    return F.btrim(as_col(value), F.lit(WHITE_SPACE))
+
+
 def nullif_blank(value) -> Column:
-    """Strip leading and trailing spaces; empty text becomes NULL."""
-    return F.nullif(F.trim(as_col(value)), F.lit(""))
+    """Strip leading and trailing white space; empty text becomes NULL."""
+    return F.nullif(trimmed(value), F.lit(""))
 
 
 def franchise_code(value, aliases: dict[str, tuple[str, ...]] | None = None) -> Column:

@@ -14,6 +14,7 @@ from gridiron.jobs.refresh import AS_OF, LOOKBACK_DAYS
 from gridiron.operators import audits, feed
 from gridiron.operators.changes import delivery_changes
 from gridiron.operators.identity import malformed_identities, pass_pairs, repair_candidates, resolve_player_ids
+from gridiron.operators.linkage import link_names
 from gridiron.operators.reports import with_fingerprint
 from gridiron.operators.staging import STAGED_PLAY_SUMMARY, stage_plays, stage_rosters_typed
 from gridiron.plans.storage import new_workspace, read_table, write_table
@@ -158,3 +159,9 @@ RECONCILE_SQL = q.with_tables(f"""
              WHEN f.fh = b.bh AND f.fa = b.ba THEN 'match' ELSE 'mismatch' END AS status
     FROM f FULL OUTER JOIN b ON f.feed_game_id = b.link_id
 """)
+
+
+def link_roster_names_to_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Player id in plays for every roster player, found by name, team and season."""
+    warehouse = Warehouse.shared(spark, folder)
+    return link_names(stage_rosters_typed(warehouse.raw_rosters), warehouse.staged)

@@ -43,10 +43,11 @@ def _built(spark: SparkSession, folder: str, root: str | None, targets: list[str
     return root
 
 
-def _refreshed(spark: SparkSession, folder: str, root: str | None, batch: Batch | None) -> dict[str, DataFrame]:
-    root = _built(spark, folder, root)
+def _refreshed(spark: SparkSession, folder: str, root: str | None, batch: Batch | None, targets: list[str]) -> dict[str, DataFrame]:
+    root = _built(spark, folder, root, ["plays", "games", *targets])
     return incremental_refresh(
-        spark, raw_redelivery(spark, folder), raw_rosters(spark, folder), root, AS_OF, batch or Batch(), LOOKBACK_DAYS
+        spark, raw_redelivery(spark, folder), raw_rosters(spark, folder), root, AS_OF, batch or Batch(), LOOKBACK_DAYS,
+        targets=targets,
     )
 
 
@@ -74,21 +75,21 @@ def incremental_refresh_field_goals(
     spark: SparkSession, folder: str, root: str | None = None, batch: Batch | None = None
 ) -> DataFrame:
     """Upsert field-goal rows of refreshed plays of the window."""
-    return _refreshed(spark, folder, root, batch)["xa_field_goals"]
+    return _refreshed(spark, folder, root, batch, ["xa_field_goals"])["xa_field_goals"]
 
 
 def incremental_refresh_fourth_downs(
     spark: SparkSession, folder: str, root: str | None = None, batch: Batch | None = None
 ) -> DataFrame:
     """Upsert fourth-down rows of refreshed plays of the window."""
-    return _refreshed(spark, folder, root, batch)["xa_fourth_downs"]
+    return _refreshed(spark, folder, root, batch, ["xa_fourth_downs"])["xa_fourth_downs"]
 
 
 def refresh_dates_after_upsert(
     spark: SparkSession, folder: str, root: str | None = None, batch: Batch | None = None
 ) -> DataFrame:
     """The calendar rebuilt from the whole refreshed games table."""
-    dates = _refreshed(spark, folder, root, batch)["dates"]
+    dates = _refreshed(spark, folder, root, batch, ["dates", "teams", "players", "teams_players"])["dates"]
     return dates.select(*DATE_COLUMNS, "batch_id", "batch_ts").orderBy("game_date")
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridiron.functions import franchise_code, int_or_zero, is_decimal_text, row_fingerprint, surrogate_key
+from gridiron.functions import franchise_code, int_or_zero, is_decimal_text, row_fingerprint, surrogate_key, trimmed
 from gridiron.operators.identity import is_malformed_id
 from gridiron.operators.staging import PLAYER_ID_NAME_PAIRS, RAW_INTEGER_COLUMNS, STAGED_PLAY_COLUMNS
 
@@ -143,9 +143,9 @@ def quarantine_roster_rows(raw: DataFrame) -> DataFrame:
     row_reasons = F.array(
         F.struct(F.lit("null_id").alias("reason"), F.when(F.col("gsis_id").isNull(), one).otherwise(zero).alias("n")),
         F.struct(F.lit("malformed_id").alias("reason"),
-                 F.when(F.coalesce(is_malformed_id(F.trim("gsis_id")), F.lit(False)), one).otherwise(zero).alias("n")),
+                 F.when(F.coalesce(is_malformed_id(trimmed("gsis_id")), F.lit(False)), one).otherwise(zero).alias("n")),
         F.struct(F.lit("null_name").alias("reason"),
-                 F.when(F.coalesce(F.trim("full_name"), F.lit("")) == "", one).otherwise(zero).alias("n")),
+                 F.when(F.coalesce(trimmed("full_name"), F.lit("")) == "", one).otherwise(zero).alias("n")),
         F.struct(F.lit("bad_height").alias("reason"),
                  F.when(F.coalesce(is_decimal_text("height"), F.lit(False)), zero).otherwise(one).alias("n")),
         F.struct(F.lit("bad_weight").alias("reason"),

@@ -22,6 +22,7 @@ from gridiron.functions import (
     safe_string,
     season_code,
     surrogate_key,
+    trimmed,
     week_from_game_id,
 )
 
@@ -272,12 +273,12 @@ def type_rosters(raw: DataFrame) -> DataFrame:
     """
     return raw.select(
         int_or_zero("season").alias("season_nbr"),
-        F.trim("gsis_id").alias("player_id"),
-        F.trim("full_name").alias("player_name"),
+        trimmed("gsis_id").alias("player_id"),
+        trimmed("full_name").alias("player_name"),
         franchise_code("team").alias("team_code"),
-        F.trim("position").alias("position_code"),
-        F.trim("jersey_number").alias("jersey_number"),
-        F.trim("height").alias("player_height"),
+        trimmed("position").alias("position_code"),
+        trimmed("jersey_number").alias("jersey_number"),
+        trimmed("height").alias("player_height"),
         F.col("weight").alias("player_weight"),
     )
 

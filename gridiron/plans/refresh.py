@@ -14,7 +14,7 @@ or no longer delivered, keep their stored values.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ from gridiron.operators.tables import (
     team_players_table,
     teams_table,
 )
-from gridiron.plans.build import Batch, require_rows
+from gridiron.plans.build import BUILD_ORDER, Batch, require_rows, with_dependencies
 from gridiron.plans.storage import PARTITION_COLUMN, read_table, store, table_path, write_table
 from gridiron.plans.upsert import PARTITIONS_PER_COMMIT, require_unique_keys, upsert
 
@@ -98,37 +98,45 @@ def refresh_games(spark: SparkSession, root: str, cutoff: dt.date, batch: Batch)
 
 def rebuild_dimensions(
     spark: SparkSession, raw_rosters: DataFrame | None, root: str, batch: Batch,
-    seasons=range(FIRST_SEASON, CURRENT_SEASON + 1),
+    seasons=range(FIRST_SEASON, CURRENT_SEASON + 1), targets: Iterable[str] = tuple(BUILD_ORDER),
 ) -> dict[str, DataFrame]:
-    """Rebuild calendar, teams and (given raw rosters) rosters, players and team players."""
+    """Rebuild calendar, teams and (given raw rosters) rosters, players and team players, where among ``targets``."""
     bid, bts = batch.batch_id, batch.batch_ts
     out = {}
-    games = _stored(spark, root, "games")
     stg = _stored(spark, root, "stg_play_by_play")
-    out["dates"] = store(spark, dates_table(games, bid, bts), root, "dates")
-    out["teams"] = store(spark, teams_table(stg, bid, bts), root, "teams")
+    steps = {
+        "dates": lambda: dates_table(_stored(spark, root, "games"), bid, bts),
+        "teams": lambda: teams_table(stg, bid, bts),
+    }
     if raw_rosters is not None:
-        rosters = store(spark, staged_rosters(stage_rosters_typed(raw_rosters, seasons), stg), root, "stg_rosters")
-        out["stg_rosters"] = rosters
-        out["players"] = store(spark, players_table(rosters, bid, bts), root, "players")
-        out["teams_players"] = store(spark, team_players_table(rosters, bid, bts), root, "teams_players")
+        steps |= {
+            "stg_rosters": lambda: staged_rosters(stage_rosters_typed(raw_rosters, seasons), stg),
+            "players": lambda: players_table(out["stg_rosters"], bid, bts),
+            "teams_players": lambda: team_players_table(out["stg_rosters"], bid, bts),
+        }
+    for table, build in steps.items():
+        if table in targets:
+            out[table] = store(spark, build(), root, table)
     return out
 
 
 def refresh_model_tables(
-    spark: SparkSession, root: str, cutoff: dt.date, batch: Batch, min_fourth_downs: int = MIN_FOURTH_DOWN_ROWS
+    spark: SparkSession, root: str, cutoff: dt.date, batch: Batch, min_fourth_downs: int = MIN_FOURTH_DOWN_ROWS,
+    targets: Iterable[str] = tuple(BUILD_ORDER),
 ) -> dict[str, DataFrame]:
     """Upsert field-goal and fourth-down rows of refreshed plays dated on or after the cutoff."""
     plays = _stored(spark, root, "plays").where(F.col(PARTITION_COLUMN) >= F.lit(cutoff))
     dates = _stored(spark, root, "dates")
     out = {}
     for table, build in (("xa_field_goals", field_goals_table), ("xa_fourth_downs", fourth_downs_table)):
+        if table not in targets:
+            continue
         stored = _stored(spark, root, table)
         out[table] = upsert(
             spark, table_path(root, table), stored.schema, build(plays, dates), ["play_key"],
             f"{root.rstrip('/')}/_refresh/{table}", batch.batch_id, unique_keys=False,
         )
-    if min_fourth_downs:
+    if min_fourth_downs and "xa_fourth_downs" in out:
         require_rows(out["xa_fourth_downs"], "xa_fourth_downs", min_fourth_downs)
     return out
 
@@ -143,12 +151,17 @@ def incremental_refresh(
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     current_season: int = CURRENT_SEASON,
     min_fourth_downs: int = MIN_FOURTH_DOWN_ROWS,
+    targets: Iterable[str] = tuple(BUILD_ORDER),
 ) -> dict[str, DataFrame]:
-    """The whole refresh, in dependency order; returns every refreshed table."""
-    cutoff = cutoff_date(as_of, lookback_days)
+    """The refresh in dependency order; returns every refreshed table.
+
+    Only ``targets`` and the tables they are built from are refreshed; plays and games always
+    are. Only a refresh of the fourth-down table checks its number of rows.
+    """
+    cutoff, wanted = cutoff_date(as_of, lookback_days), with_dependencies(targets)
     out = {"plays": refresh_plays(spark, redelivery_raw, root, as_of, batch, lookback_days, current_season)}
     out["stg_play_by_play"] = _stored(spark, root, "stg_play_by_play")
     out["games"] = refresh_games(spark, root, cutoff, batch)
-    out.update(rebuild_dimensions(spark, raw_rosters, root, batch))
-    out.update(refresh_model_tables(spark, root, cutoff, batch, min_fourth_downs))
+    out.update(rebuild_dimensions(spark, raw_rosters, root, batch, targets=wanted))
+    out.update(refresh_model_tables(spark, root, cutoff, batch, min_fourth_downs, wanted))
     return out

@@ -79,9 +79,10 @@ def test_player_name_variants_match_brute_force(spark, odd_dir):
     for r in rows:
         ids = set()
         for i, n in PLAYER_ID_NAME_PAIRS:
-            if r[i] is not None and r[n] is not None:
-                names.setdefault(r[i], set()).add(r[n])
+            if r[i] is not None:
                 ids.add(r[i])
+                if r[n] is not None:
+                    names.setdefault(r[i], set()).add(r[n])
         for i in ids:
             plays[i] = plays.get(i, 0) + 1
     want = {k: (sorted(v), len(v), plays[k]) for k, v in names.items()}

@@ -6,7 +6,7 @@ import pytest
 from conftest import assert_same_rows
 
 from gridiron.jobs import refresh as J
-from gridiron.plans.build import Batch
+from gridiron.plans.build import Batch, DataCheckError
 from gridiron.plans.upsert import DuplicateKeyError
 
 
@@ -78,7 +78,7 @@ def test_refreshed_model_tables_keep_a_try_recoded_as_a_punt(spark, mid_dir):
 
     root = J.new_workspace(spark, "refresh-test")
     kicks = J.incremental_refresh_field_goals(spark, mid_dir, root)
-    downs = read_table(spark, table_path(root, "xa_fourth_downs"))
+    downs = J.incremental_refresh_fourth_downs(spark, mid_dir)
     plays = read_table(spark, table_path(root, "plays"))
     window = plays.where("game_date >= DATE '2024-01-01'")
     # Every try of the refreshed window is there once per copy of the play and calendar row.
@@ -88,3 +88,10 @@ def test_refreshed_model_tables_keep_a_try_recoded_as_a_punt(spark, mid_dir):
     assert kicks.join(plays, "play_key", "left_anti").count() == 0
     attempts = window.where("is_fourth_down_attempt AND NOT is_field_goal_attempt").select("play_key").distinct()
     assert attempts.join(downs, "play_key", "left_anti").count() == 0
+
+
+def test_other_tables_refresh_while_fourth_downs_are_few(spark, small_dir):
+    assert J.incremental_refresh_field_goals(spark, small_dir).count() > 0
+    assert J.refresh_dates_after_upsert(spark, small_dir).count() > 0
+    with pytest.raises(DataCheckError):
+        J.incremental_refresh_fourth_downs(spark, small_dir)
