@@ -10,13 +10,15 @@ stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridiron.jobs import sql_text as q
 from gridiron.jobs.tables import build_staged_plays
 from gridiron.operators.staging import STAGED_PLAY_SUMMARY
 from gridiron.operators.tables import GAME_COLUMNS
-from gridiron.plans.storage import new_workspace, read_table, table_path
-from gridiron.sources.tables import PLAYS, REDELIVERY, read_source, source_path
+from gridiron.plans.storage import new_workspace, read_table, table_path, write_table
+from gridiron.sources.tables import LIVE_PLAYS, PLAYS, REDELIVERY, read_source, source_path
+from gridiron.streaming import live
 from gridiron.streaming import plays as S
 
 
@@ -57,6 +59,33 @@ def stream_play_quality_counts(spark: SparkSession, folder: str, root: str | Non
     return S.quality_counters(spark.read.parquet(log))
 
 
+def stream_live_plays_once(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every message of the live feed once; late ones go to a table of their own."""
+    root = root or new_workspace(spark, "stream")
+    feed = _stream(spark, folder, LIVE_PLAYS)
+    for query in live.stream_messages_once(feed, f"{root}/live/messages", f"{root}/live/late_messages", f"{root}/_checkpoints/live"):
+        query.awaitTermination()
+    return live.messages_once(read_table(spark, f"{root}/live/messages"))
+
+
+def stream_drive_reports(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every drive of the live feed, reported when it had ended.
+
+    When all messages are in, a last heartbeat a day later closes the games still open.
+    """
+    root = root or new_workspace(spark, "stream")
+    beats = f"{root}/live/heartbeats"
+    write_table(spark.createDataFrame([], "received_at string"), beats)
+    last = read_source(spark, folder, LIVE_PLAYS).agg(F.max(F.to_timestamp("received_at")).alias("t"))
+    form = F.date_format(F.col("t") + F.expr("INTERVAL 1 DAY"), "yyyy-MM-dd'T'HH:mm:ssXXX").alias("received_at")
+    for closing in (False, True):
+        if closing:
+            write_table(last.where("t IS NOT NULL").select(form), beats, mode="append")
+        ticks = spark.readStream.schema("received_at string").parquet(beats)
+        live.stream_ended_drives(_stream(spark, folder, LIVE_PLAYS), ticks, f"{root}/live/drives", f"{root}/_checkpoints/drives").awaitTermination()
+    return live.drive_reports(read_table(spark, f"{root}/live/drives"))
+
+
 # Reference SQL (DuckDB): the staged plays after every re-delivered key was upserted.
 STREAM_REFRESH_SQL = f"""
     WITH old AS ({q.staged_plays_sql('play_by_play')}),

@@ -1,9 +1,10 @@
 """Reading the delivered raw tables.
 
 Each source is one table of text columns: ``play_by_play`` (every season file),
-``play_by_play_redelivery`` (a later delivery of the current season), ``rosters``
-and ``game_feed``. A folder holds them as ``<name>.parquet``; landed tables from
-CSV files (see :mod:`gridiron.sources.landing`) read the same way.
+``play_by_play_redelivery`` (a later delivery of the current season), ``rosters``,
+``game_feed`` and ``live_plays`` (messages of the live feed). A folder holds them as
+``<name>.parquet``; landed tables from CSV files (see :mod:`gridiron.sources.landing`) read
+the same way.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ PLAYS = "play_by_play"
 REDELIVERY = "play_by_play_redelivery"
 ROSTERS = "rosters"
 GAME_FEED = "game_feed"
+LIVE_PLAYS = "live_plays"
 
 
 def source_path(folder: str, name: str) -> str:
