@@ -46,6 +46,8 @@ _ROLE_KINDS = {
 
 IDENTITY = ["season_nbr", "team_code", "player_name"]
 FEATURES = ["name_level", "side_level", "share_level", "role_level"]
+# Levels of agreement.
+DIFFERS, UNCLEAR, AGREES = range(3)
 LEVELS = 3
 
 
@@ -98,36 +100,43 @@ def _pairs(identities: DataFrame, players: DataFrame) -> DataFrame:
     pairs = keyed(identities.withColumn("expected", expected), "player_name", "given").join(
         keyed(players, "name", "told"), ["season_nbr", "team_code", "surname", "initial"]
     )
-    # 2 agrees, 1 can't tell, 0 differs.
     short = (F.length("told") == 1) | (F.length("given") == 1)
-    graded = lambda value, low, high: F.when(value >= high, 2).when(value > low, 1).otherwise(0)
+    graded = lambda value, low, high: F.when(value >= high, AGREES).when(value > low, UNCLEAR).otherwise(DIFFERS)
     return pairs.select(
         *IDENTITY,
         "player_id",
-        F.when(F.col("told") == F.col("given"), F.when(short, 1).otherwise(2)).when(short, 1).otherwise(0).alias("name_level"),
+        F.when(short, UNCLEAR).when(F.col("told") == F.col("given"), AGREES).otherwise(DIFFERS).alias("name_level"),
         graded(F.col("side"), 0.4, 0.6).alias("side_level"),
         graded(F.col("share"), 0.5, 0.95).alias("share_level"),
-        F.when(F.col("role").isNull() | F.col("expected").isNull(), 1).when(F.col("role") == F.col("expected"), 2).otherwise(0).alias("role_level"),
+        F.when(F.col("role").isNull() | F.col("expected").isNull(), UNCLEAR).when(F.col("role") == F.col("expected"), AGREES).otherwise(DIFFERS).alias("role_level"),
     )
 
 
 def learn_weights(counts: dict[tuple[int, ...], int], turns: int = 200) -> dict[tuple[int, ...], float]:
     """Odds of a match for every pattern of levels, from how many pairs show each.
 
-    Levels are taken to be independent among matches and among other pairs. Each turn splits the
-    pairs of every pattern by the odds so far, then counts the levels of both kinds anew.
+    Features are taken to be independent among matches and among other pairs; one that can't
+    tell says nothing. Each turn splits the pairs of every pattern by the odds so far, then
+    counts anew how often both kinds agree.
     """
-    prior, width = 0.5, len(next(iter(counts), ()))
-    match, other = [[0.05, 0.25, 0.7]] * width, [[0.4, 0.3, 0.3]] * width
-    odds = lambda pattern: prior / (1 - prior) * math.prod(m[level] / o[level] for m, o, level in zip(match, other, pattern))
+    width = len(next(iter(counts), FEATURES))
+    prior, match, other = 0.5, [0.9] * width, [0.3] * width
+
+    def odds(pattern: tuple[int, ...]) -> float:
+        ratios = [m / o if level == AGREES else (1 - m) / (1 - o) for m, o, level in zip(match, other, pattern) if level != UNCLEAR]
+        return prior / (1 - prior) * math.prod(ratios)
+
     for _ in range(turns if counts else 0):
-        chance = {p: odds(p) / (1 + odds(p)) for p in counts}
-        shares = lambda f, part: [
-            (sum(part(p) * n for p, n in counts.items() if p[f] == level) + 0.1) / (sum(part(p) * n for p, n in counts.items()) + 0.1 * LEVELS)
-            for level in range(LEVELS)
-        ]
-        match, other = [shares(f, chance.get) for f in range(width)], [shares(f, lambda p: 1 - chance[p]) for f in range(width)]
-        prior = min(max(sum(chance[p] * n for p, n in counts.items()) / sum(counts.values()), 0.01), 0.99)
+        weights = {p: (n * odds(p) / (1 + odds(p)), n / (1 + odds(p))) for p, n in counts.items()}
+
+        def agreeing(feature: int, kind: int, expected: float) -> float:
+            """Share of pairs that agree, steadied by one pair that does as ``expected``."""
+            told = [(p[feature] == AGREES, w[kind]) for p, w in weights.items() if p[feature] != UNCLEAR]
+            return (sum(w for agrees, w in told if agrees) + expected) / (sum(w for _, w in told) + 1)
+
+        match = [agreeing(f, 0, 0.9) for f in range(width)]
+        other = [agreeing(f, 1, 0.3) for f in range(width)]
+        prior = min(max(sum(w for w, _ in weights.values()) / sum(counts.values()), 0.01), 0.99)
     return {p: odds(p) for p in product(range(LEVELS), repeat=width)}
 
 
