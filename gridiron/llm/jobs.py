@@ -74,7 +74,7 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
+        F.lit(model.levels[0].occurs).cast("long").alias("train_tokens"),
         "base_score",
         "score",
         "perplexity",

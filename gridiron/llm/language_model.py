@@ -1,19 +1,25 @@
-"""Word language model: interpolated modified Kneser-Ney over pairs of words.
-
-Spark counts words and word pairs in map tasks, merges them per shard and stores them
-as sorted arrays in the shared folder; scoring tasks map those arrays into memory.
-
-- ``words/<shard>.keys``: hashes of the training words, sorted. A word's number is its
-  position in the concatenated shards.
-- ``words/<shard>.counts`` and ``words/<shard>.stats``: per word, how often it occurs;
-  how many different words follow it once, twice and more often; and how many different
-  words precede it.
-- ``pairs/<shard>.keys`` and ``pairs/<shard>.counts``: word pairs, as numbers built from
-  both words' numbers, sorted, and how often each occurs.
-
-A text is lower-cased (A to Z) and cut at ASCII white space; an end mark follows its last
-word and counts as a token. A null or empty text is the end mark alone. Repeated rows count
-as often as they stand. Without training text every token has probability 1.
+"""Word language model: interpolated modified Kneser-Ney over n-grams, stored as sorted hash arrays.
+
+Spark counts n-grams in map tasks, from the longest ones down to single words, and merges them
+per shard. Each merged shard is stored as a sorted array of hashes with small numbers beside it,
+which later tasks map into memory. Per n-gram these are
+
+- how often it occurs,
+- its adjusted count: for the longest n-grams the same, for shorter ones how many different
+  tokens precede it,
+- of the n-grams one token longer that begin with it, the sum of their adjusted counts and how
+  many have an adjusted count of one, two and more.
+
+A shorter n-gram's numbers follow from the longer ones without another table: if each occurrence
+of an n-gram that occurs r times adds 1 / r, all of them add up to one.
+
+A text is lower-cased (A to Z) and cut at ASCII white space; an end mark follows its last word
+and counts as a token, and start marks stand before its first. A null or empty text is the end
+mark alone. Repeated rows count as often as they stand. Without training text every token has
+probability 1.
+
+N-grams are told apart by 40 bits of hash beyond those that choose the shard, so whatever the
+size of the corpus, about one unseen n-gram in a million is taken for a seen one.
 """
 
 from __future__ import annotations
@@ -28,101 +34,154 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridiron.llm.batches import map_texts, pieces
-from gridiron.llm.hashing import hash_words
-from gridiron.llm.sorted_arrays import BLOB, Tally, blobs, find, open_array, read_blobs, shard_of, totals, write_array
+from gridiron.llm.hashing import combine, hash_words
+from gridiron.llm.sorted_arrays import open_array, write_array
 
-END = np.uint64(1)
-#: A word with more than this share of all tokens has its pairs spread over all shards.
-HOT_SHARE = 1 / 10_000
+START, END = np.uint64(0), np.uint64(1)
+ORDER = 3
+#: Numbers kept per n-gram, in this order.
+OCCURS, ADJUSTED, FOLLOWED, ONCE, TWICE, MORE = range(6)
+_BITS = 40
+_BLOB = "shard long, keys binary, numbers binary"
+_LARGE = 255
+#: Numbers a counting task holds before it passes them on.
+_HELD = 3_000_000
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """Stored words: ``firsts[s]`` is the number of the first word of shard ``s``."""
-
-    folder: str
-    firsts: tuple[int, ...]
-    tokens: int
-
-    @property
-    def shards(self) -> int:
-        return len(self.firsts) - 1
-
-    @property
-    def types(self) -> int:
-        return self.firsts[-1]
-
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """Numbers of words given by sorted hashes; -1 for words not in training."""
-        shards = shard_of(hashes, self.shards)
-        at = find(f"{self.folder}/words", hashes, shards)
-        return np.where(at >= 0, at + np.asarray(self.firsts)[shards], -1)
-
-    def values(self, kind: str, numbers: np.ndarray) -> np.ndarray:
-        """Rows of ``counts`` or ``stats`` for sorted word numbers; zeros for -1."""
-        edges = np.searchsorted(numbers, self.firsts)
-        out = np.zeros((len(numbers), 4) if kind == "stats" else len(numbers), np.int64)
-        for s in np.flatnonzero(np.diff(edges)):
-            rows = slice(edges[s], edges[s + 1])
-            out[rows] = open_array(f"{self.folder}/words/{s}.{kind}")[numbers[rows] - self.firsts[s]]
-        return out
-
-    def pair_shards(self, left: np.ndarray, pairs: np.ndarray, left_counts: np.ndarray) -> np.ndarray:
-        """Shard of each pair: by its left word, or by the whole pair after a very common word."""
-        mixed = np.where(left_counts > HOT_SHARE * self.tokens, pairs, left.astype(np.uint64))
-        return shard_of((mixed + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15), self.shards)
+class Level:
+    """What is known of all n-grams of one length: discounts for adjusted counts 0, 1, 2 and more,
+    the sum of adjusted counts, different n-grams, and occurrences."""
+
+    discounts: tuple[float, ...]
+    adjusted: int
+    kinds: int
+    occurs: int
+    unseen_mass: float
 
 
 @dataclass(frozen=True)
 class Model:
-    """A trained model: discounts for counts 0, 1, 2 and more, of pairs and of single words."""
-
-    vocabulary: Vocabulary
-    texts: int
-    pair_discounts: tuple[float, ...]
-    word_discounts: tuple[float, ...]
-    kinds_of_pairs: int
-    unseen_mass: float
-
-
-def _tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all texts with an end mark after each, and each text's number of tokens."""
-    hashes, bounds = hash_words(texts, lower=True)
-    return np.insert(hashes, bounds[1:], END), np.diff(bounds) + 1
-
-
-def _pairs(numbers: np.ndarray, lengths: np.ndarray, types: int) -> tuple[np.ndarray, np.ndarray]:
-    """Number of the word before each token (``types`` before the first), and the pair's key."""
-    left = np.empty(len(numbers), np.int64)
-    left[1:] = numbers[:-1]
-    left[np.cumsum(lengths) - lengths] = types
-    return left, left.astype(np.uint64) * np.uint64(types + 1) + numbers.astype(np.uint64)
-
+    """A trained model; ``levels[0]`` is that of single words."""
 
-def _store_words(texts: DataFrame, folder: str, shards: int) -> Vocabulary:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = Tally()
-        for _, piece in pieces(batches):
-            if tally.add(_tokens(piece)[0]):
-                keys, counts = tally.take()
-                yield blobs(shard_of(keys, shards), keys, counts)
-        keys, counts = tally.take()
-        yield blobs(shard_of(keys, shards), keys, counts)
+    folder: str
+    shards: int
+    levels: tuple[Level, ...]
 
-    def store(group: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = totals(read_blobs(group["keys"]), read_blobs(group["counts"], np.int64))
-        shard = int(group["shard"].iloc[0])
-        write_array(f"{folder}/words/{shard}.keys", keys)
-        write_array(f"{folder}/words/{shard}.counts", counts)
-        return pd.DataFrame({"shard": [shard], "types": [len(keys)], "tokens": [int(counts.sum())]})
+    @property
+    def order(self) -> int:
+        return len(self.levels)
+
+
+def _keys(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Hashes as numbers of which the lower 40 bits tell n-grams of a shard apart and the rest is the shard."""
+    shard = ((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+    return (shard << np.uint64(_BITS)) | (hashes & np.uint64(2**_BITS - 1))
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers as bytes with all first bytes together, then all second ones: mostly equal bytes, which compress well."""
+    return np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def _sums(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different keys and their rows of ``numbers`` added up."""
+    if not len(keys):
+        return keys, numbers
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return keys[first], np.stack([np.add.reduceat(column[order], first) for column in numbers.T], axis=1)
+
+
+def _store(folder: str, keys: np.ndarray, numbers: np.ndarray) -> None:
+    """One shard's keys as 32 and 8 bits, and its numbers in a byte each; large ones follow apart."""
+    write_array(f"{folder}.high", (keys >> np.uint64(8)).astype(np.uint32))
+    write_array(f"{folder}.low", keys.astype(np.uint8))
+    write_array(f"{folder}.small", np.minimum(numbers, _LARGE).astype(np.uint8))
+    large = np.flatnonzero(numbers.ravel() >= _LARGE)
+    write_array(f"{folder}.large", np.stack((large, numbers.ravel()[large])))
+
+
+def _find(folder: str, keys: np.ndarray) -> np.ndarray:
+    """Rows of numbers for sorted keys of any shards; zeros for unknown ones."""
+    out = None
+    shards = (keys >> np.uint64(_BITS)).astype(np.int64)
+    edges = np.concatenate(([0], np.flatnonzero(np.diff(shards)) + 1, [len(keys)]))
+    for start, end in zip(edges, edges[1:]):
+        path = f"{folder}/{shards[start]}"
+        high, low, small, large = (open_array(f"{path}.{kind}") for kind in ("high", "low", "small", "large"))
+        if out is None:
+            out = np.zeros((len(keys), small.shape[1]), np.int64)
+        wanted = keys[start:end]
+        top, rest = ((wanted >> np.uint64(8)) & np.uint64(2**32 - 1)).astype(np.uint32), wanted.astype(np.uint8)
+        at, found = np.searchsorted(high, top), np.full(len(wanted), -1)
+        open_rows = np.arange(len(wanted))
+        while len(open_rows := open_rows[at[open_rows] < len(high)]) and len(open_rows := open_rows[high[at[open_rows]] == top[open_rows]]):
+            same = low[at[open_rows]] == rest[open_rows]
+            found[open_rows[same]] = at[open_rows[same]]
+            open_rows = open_rows[~same]
+            at[open_rows] += 1
+        known = np.flatnonzero(found >= 0)
+        values = small[found[known]].astype(np.int64)
+        row, column = np.nonzero(values == _LARGE)
+        values[row, column] = large[1][np.searchsorted(large[0], found[known][row] * small.shape[1] + column)]
+        out[start + known] = values
+    return out
+
+
+class _Windows:
+    """All n-grams of some texts, by the place where they end.
+
+    ``ends`` lists the places of tokens; the place before a text's first token ends a run of
+    start marks, so every n-gram up to the order stays inside its text.
+    """
 
-    stored = texts.mapInArrow(count, BLOB).groupBy("shard").applyInPandas(store, "shard long, types long, tokens long")
-    sizes = np.zeros((shards, 2), np.int64)
-    for row in stored.collect():  # one row per shard
-        sizes[row.shard] = row.types, row.tokens
-    for shard in np.flatnonzero(sizes[:, 0] == 0):
-        write_array(f"{folder}/words/{shard}.keys", np.empty(0, np.uint64))
-    return Vocabulary(folder, (0, *np.cumsum(sizes[:, 0]).tolist()), int(sizes[:, 1].sum()))
+    def __init__(self, texts: list[bytes | None], order: int, shards: int):
+        words, bounds = hash_words(texts, lower=True)
+        self.lengths = np.diff(bounds) + 1
+        tokens = np.insert(words, bounds[1:], END)
+        begins = np.cumsum(self.lengths) - self.lengths
+        self.grams = [np.insert(tokens, np.repeat(begins, order), START)]
+        for _ in range(order - 1):
+            longer = self.grams[0].copy()
+            longer[1:] = combine(self.grams[-1][:-1], self.grams[0][1:])
+            self.grams.append(longer)
+        self.ends = np.arange(len(tokens)) + order * np.repeat(np.arange(1, len(texts) + 1), self.lengths)
+        self.first = begins + order * np.arange(1, len(texts) + 1)
+        self.shards = shards
+
+    def numbers(self, folder: str, length: int, ends: np.ndarray) -> np.ndarray:
+        """Stored numbers of the n-grams of a length that end at the given places."""
+        kinds, back = np.unique(_keys(self.grams[length - 1][ends], self.shards), return_inverse=True)
+        return _find(f"{folder}/{length}", kinds)[back]
+
+
+def _start_key(length: int, shards: int) -> int:
+    run = np.array([START])
+    for _ in range(length - 1):
+        run = combine(run, np.array([START]))
+    return int(_keys(run, shards)[0])
+
+
+def _counts(window: _Windows, folder: str, length: int, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and numbers that the texts add to the n-grams of a length."""
+    ends = window.ends
+    if length == order:
+        return _keys(window.grams[length - 1][ends], window.shards), np.ones((len(ends), 1))
+    longer = window.numbers(folder, length + 1, ends)
+    occurs = np.maximum(longer[:, OCCURS], 1)
+    adjusted = longer[:, ADJUSTED] if longer.shape[1] > 1 else longer[:, OCCURS]
+    ended, begun = np.zeros((len(ends), 6)), np.zeros((len(ends), 6))
+    ended[:, OCCURS], ended[:, ADJUSTED] = 1, 1 / occurs
+    begun[:, FOLLOWED] = adjusted / occurs
+    begun[np.arange(len(ends)), ONCE - 1 + np.clip(adjusted, 1, 3)] = 1 / occurs
+    grams = window.grams[length - 1]
+    return _keys(np.concatenate((grams[ends], grams[ends - 1])), window.shards), np.concatenate((ended, begun))
 
 
 def _discounts(seen: np.ndarray) -> tuple[float, ...]:
@@ -133,86 +192,69 @@ def _discounts(seen: np.ndarray) -> tuple[float, ...]:
     return (0.0, *(min(max(d, 0.1), i + 0.9) for i, d in enumerate(found)))
 
 
-def train(docs: DataFrame, folder: str, text: str = "text", shard_bytes: int = 12 << 20) -> Model:
-    """Count the texts of ``docs`` and store the model in a new folder that all workers can read.
-
-    ``shard_bytes``: bytes of text per shard, which bounds the memory of a merging task.
-    """
-    texts = docs.select(F.col(text).cast("binary").alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count(F.lit(1)).alias("n")).first()
-    vocabulary = _store_words(texts, folder, 1 + (size["bytes"] or 0) // shard_bytes)
-    types, shards = vocabulary.types, vocabulary.shards
-    if types >= 2**32 - 1:
-        raise ValueError("a pair's key holds two word numbers of 32 bits; the texts have more different words")
+def _train_level(texts: DataFrame, folder: str, length: int, order: int, shards: int) -> Level:
+    """Count and store the n-grams of a length; the longer ones are stored already."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
         def out() -> pa.RecordBatch:
-            keys, counts = tally.take()
-            left = (keys // np.uint64(types + 1)).astype(np.int64)
-            kinds, back = np.unique(left, return_inverse=True)
-            inner = np.where(kinds == types, -1, kinds)
-            sizes = np.empty(len(kinds), np.int64)
-            order = np.argsort(inner, kind="stable")
-            sizes[order] = vocabulary.values("counts", inner[order])
-            sizes[kinds == types] = size["n"]
-            return blobs(vocabulary.pair_shards(left, keys, sizes[back]), keys, counts)
-
-        tally = Tally()
+            keys, numbers = _sums(*map(np.concatenate, zip(*held)))
+            edges = np.searchsorted(keys, np.arange(shards + 1, dtype=np.uint64) << np.uint64(_BITS))
+            own = np.flatnonzero(np.diff(edges))
+            rows = [slice(edges[s], edges[s + 1]) for s in own]
+            steps = [np.diff(keys[r], prepend=np.uint64(s << _BITS)) for s, r in zip(own.tolist(), rows)]
+            packed = [pa.array([_pack(x) for x in column], pa.binary()) for column in (steps, [numbers[r].T for r in rows])]
+            return pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), *packed], names=["shard", "keys", "numbers"])
+
+        size = 0
         for _, piece in pieces(batches):
-            hashes, lengths = _tokens(piece)
-            kinds, back = np.unique(hashes, return_inverse=True)
-            if tally.add(_pairs(vocabulary.numbers(kinds)[back], lengths, types)[1]):
-                yield out()
-        yield out()
-
-    def store_pairs(group: pd.DataFrame) -> pd.DataFrame:
-        """Write one shard's pairs; pass on what it adds to the statistics of each word."""
-        shard = int(group["shard"].iloc[0])
-        keys, counts = totals(read_blobs(group["keys"]), read_blobs(group["counts"], np.int64))
-        write_array(f"{folder}/pairs/{shard}.keys", keys)
-        write_array(f"{folder}/pairs/{shard}.counts", counts.astype(np.min_scalar_type(counts.max())))
-        left, right = np.divmod(keys, np.uint64(types + 1))
-        # A statistic's key: word number * 4 + column (followed once, twice, more often; preceded).
-        column = np.minimum(counts, 3).astype(np.uint64) - np.uint64(1)
-        followed = totals(left * np.uint64(4) + column)
-        preceded = totals(right * np.uint64(4) + np.uint64(3))
-        stats = np.concatenate((followed[0], preceded[0])), np.concatenate((followed[1], preceded[1]))
-        owner = np.searchsorted(vocabulary.firsts, (stats[0] // np.uint64(4)).astype(np.int64), side="right") - 1
-        owner = np.minimum(owner, shards - 1)  # the start of a text is numbered after the last word
-        frame = blobs(owner, *stats).to_pandas()
-        seen = np.bincount(np.minimum(counts, 5), minlength=6)[1:5].astype(np.int64)
-        frame.loc[len(frame)] = [-1, b"", seen.tobytes()]
-        return frame
-
-    def store_stats(group: pd.DataFrame) -> pd.DataFrame:
-        """Write the statistics of one shard's words; return sums over them."""
+            held.append(_sums(*_counts(_Windows(piece, order, shards), folder, length, order)))
+            size += len(held[-1][0])
+            most = _HELD // held[-1][1].shape[1]
+            if size > 2 * most:
+                held = [_sums(*map(np.concatenate, zip(*held)))]
+                size = len(held[0][0])
+                if size > most:
+                    yield out()
+                    held, size = [], 0
+        if held:
+            yield out()
+
+    def store(group: pd.DataFrame) -> pd.DataFrame:
+        """Write one shard; return what it adds to the level's sums."""
         shard = int(group["shard"].iloc[0])
-        if shard < 0:
-            seen = read_blobs(group["counts"], np.int64).reshape(-1, 4).sum(axis=0)
-            return pd.DataFrame({"pairs": [seen.tolist()], "words": [[0] * 4], "preceded": [0], "types": [0]})
-        first = vocabulary.firsts[shard]
-        n = vocabulary.firsts[shard + 1] - first + (shard == shards - 1)
-        at = read_blobs(group["keys"]).astype(np.int64) - 4 * first
-        stats = np.bincount(at, read_blobs(group["counts"], np.int64), 4 * n).astype(np.int64).reshape(n, 4)
-        write_array(f"{folder}/words/{shard}.stats", stats.astype(np.min_scalar_type(stats.max())))
-        before = stats[:, 3]
-        seen = np.bincount(np.minimum(before, 5), minlength=6)[:5]
-        return pd.DataFrame({"pairs": [[0] * 4], "words": [seen[1:].tolist()], "preceded": [int(before.sum())], "types": [n]})
-
-    rows = (
-        texts.mapInArrow(count, BLOB)
-        .groupBy("shard")
-        .applyInPandas(store_pairs, BLOB)
-        .groupBy("shard")
-        .applyInPandas(store_stats, "pairs array<long>, words array<long>, preceded long, types long")
-        .collect()  # one row per shard
-    )
-    sums = lambda name: np.sum([getattr(r, name) for r in rows] or [[0] * 4], axis=0)
-    words = _discounts(sums("words"))
-    seen = sums("words")
-    preceded = int(sum(r.preceded for r in rows))
-    freed = words[1] * seen[0] + words[2] * seen[1] + words[3] * max(types - seen[0] - seen[1], 0)
-    return Model(vocabulary, size["n"], _discounts(sums("pairs")), words, preceded, freed / preceded if preceded else 1.0)
+        keys = [np.cumsum(_unpack(k, np.uint64)) + np.uint64(shard << _BITS) for k in group["keys"]]
+        numbers = [_unpack(n, np.float64).reshape(-1, len(k)).T for n, k in zip(group["numbers"], keys)]
+        keys, numbers = _sums(np.concatenate(keys), np.concatenate(numbers))
+        numbers = np.rint(numbers).astype(np.int64)
+        _store(f"{folder}/{length}/{shard}", keys, numbers)
+        real = numbers[keys != _start_key(length, shards)] if length < order else numbers
+        adjusted = real[:, min(ADJUSTED, real.shape[1] - 1)]
+        seen = np.bincount(np.minimum(adjusted, 5), minlength=6)[1:5]
+        return pd.DataFrame({"shard": [shard], "seen": [seen.tolist()], "adjusted": [int(adjusted.sum())], "kinds": [len(real)], "occurs": [int(real[:, OCCURS].sum())]})
+
+    schema = "shard long, seen array<long>, adjusted long, kinds long, occurs long"
+    rows = texts.mapInArrow(count, _BLOB).groupBy("shard").applyInPandas(store, schema).collect()  # one row per shard
+    for shard in {*range(shards)} - {r.shard for r in rows}:
+        _store(f"{folder}/{length}/{shard}", np.empty(0, np.uint64), np.empty((0, 1 if length == order else 6), np.int64))
+    seen = np.sum([r.seen for r in rows] or [[0] * 4], axis=0)
+    adjusted, kinds, occurs = (sum(r[c] for r in rows) for c in ("adjusted", "kinds", "occurs"))
+    discounts = _discounts(seen)
+    freed = discounts[1] * seen[0] + discounts[2] * seen[1] + discounts[3] * max(kinds - seen[0] - seen[1], 0)
+    return Level(discounts, adjusted, kinds, occurs, freed / adjusted if adjusted else 1.0)
+
+
+def train(docs: DataFrame, folder: str, text: str = "text", order: int = ORDER, shard_bytes: int = 24 << 20) -> Model:
+    """Count the texts of ``docs`` and store the model in a new folder that all workers can read.
+
+    ``order``: tokens in the longest n-grams, two at least. ``shard_bytes``: bytes of text per
+    shard, which bounds the memory of a merging task.
+    """
+    texts = docs.select(F.col(text).cast("binary").alias("text"))
+    shards = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes
+    levels = [_train_level(texts, folder, length, order, shards) for length in range(order, 0, -1)]
+    return Model(folder, shards, tuple(levels[::-1]))
 
 
 def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -222,51 +264,32 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
     ``perplexity`` per token, and ``base_score``: the log10 probability under single-word
     counts plus one, as a yardstick.
     """
-    vocabulary = model.vocabulary
-    types = vocabulary.types
-
-    def probabilities(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Training count and probability of every token."""
-        kinds, back = np.unique(hashes, return_inverse=True)
-        numbers = vocabulary.numbers(kinds)
-        order = np.argsort(numbers, kind="stable")
-        # The last row stands for the start of a text, which comes before its first token.
-        counts, stats = np.zeros(len(kinds) + 1, np.int64), np.zeros((len(kinds) + 1, 4), np.int64)
-        counts[order] = vocabulary.values("counts", numbers[order])
-        alone = np.full(len(kinds), model.unseen_mass / (types + 1))
-        if not types:
-            return counts[back], alone[back]
-        stats[order] = vocabulary.values("stats", numbers[order])
-        counts[-1] = model.texts
-        stats[-1] = open_array(f"{vocabulary.folder}/words/{vocabulary.shards - 1}.stats")[-1]
-        before = stats[:-1, 3]
-        alone += np.maximum(before - np.take(model.word_discounts, np.minimum(before, 3)), 0) / model.kinds_of_pairs
-
-        previous = np.roll(back, 1)
-        previous[np.cumsum(lengths) - lengths] = len(kinds)
-        left, pairs = _pairs(numbers[back], lengths, types)
-        known = np.flatnonzero((numbers[back] >= 0) & (left >= 0))
-        wanted, first, where = np.unique(pairs[known], return_index=True, return_inverse=True)
-        first = known[first]
-        shards = vocabulary.pair_shards(left[first], wanted, counts[previous[first]])
-        at = find(f"{vocabulary.folder}/pairs", wanted, shards)
-        found = np.zeros(len(wanted), np.int64)
-        order = np.flatnonzero(at >= 0)[np.argsort(shards[at >= 0], kind="stable")]
-        for rows in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1) if len(order) else []:
-            found[rows] = open_array(f"{vocabulary.folder}/pairs/{shards[rows[0]]}.counts")[at[rows]]
-        together = np.zeros(len(back))
-        together[known] = (found - np.take(model.pair_discounts, np.minimum(found, 3)))[where]
-        total = np.maximum(counts, 1)
-        rest = np.where(counts > 0, stats[:, :3] @ np.asarray(model.pair_discounts[1:]) / total, 1.0)
-        return counts[back], together / total[previous] + rest[previous] * alone[back]
+    words = model.levels[0]
 
     def run(texts: list[bytes | None]) -> list[np.ndarray]:
-        hashes, lengths = _tokens(texts)
-        counts, chance = probabilities(hashes, lengths)
-        begins = np.cumsum(lengths) - lengths
+        window = _Windows(texts, model.order, model.shards)
+        ends = window.ends
+        before = None
+        for length, level in enumerate(model.levels, 1):
+            # N-grams that end before a text's first token are contexts only.
+            places = np.union1d(ends, window.first - 1) if length < model.order else ends
+            numbers = window.numbers(model.folder, length, places)
+            own = numbers[np.searchsorted(places, ends)]
+            adjusted = own[:, min(ADJUSTED, own.shape[1] - 1)]
+            left = np.maximum(adjusted - np.take(level.discounts, np.minimum(adjusted, 3)), 0)
+            if length == 1:
+                counts = own[:, OCCURS]
+                chance = left / max(level.adjusted, 1) + level.unseen_mass / (level.kinds + 1)
+            else:
+                total = np.maximum(before[:, FOLLOWED], 1)
+                rest = np.where(before[:, FOLLOWED] > 0, before[:, ONCE:] @ np.asarray(level.discounts[1:]) / total, 1.0)
+                chance = left / total + rest * chance
+            if length < model.order:
+                before = numbers[np.searchsorted(places, ends - 1)]
+        begins = np.cumsum(window.lengths) - window.lengths
         total = np.add.reduceat(np.log10(chance), begins)
-        base = np.add.reduceat(np.log10((counts + 1) / (vocabulary.tokens + types + 1)), begins)
+        base = np.add.reduceat(np.log10((counts + 1) / (words.occurs + words.kinds + 1)), begins)
         known = np.add.reduceat((counts > 0).astype(np.int64), begins)
-        return [lengths, known, base, total, 10 ** np.minimum(-total / lengths, 300)]
+        return [window.lengths, known, base, total, 10 ** np.minimum(-total / window.lengths, 300)]
 
     return map_texts(docs, key, text, "n_tokens long, n_known long, base_score double, score double, perplexity double", run)

@@ -61,41 +61,49 @@ def _lowered(text: str) -> list[str]:
     return WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
 
 
-def test_language_model_equals_the_formula(spark, docs, by_id, no_docs):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_equals_the_formula(spark, docs, by_id, no_docs, order):
     training = docs.where("doc_id % 4 != 0")
-    model = language_model.train(training, new_workspace(spark, "test"), shard_bytes=3000)
+    model = language_model.train(training, new_workspace(spark, "test"), order=order, shard_bytes=3000)
     rows = {r.doc_id: r for r in language_model.score(docs, model).collect()}
 
-    tokens = {i: [*_lowered(t), 0] for i, t in by_id.items()}
-    counts = Counter(w for i, ws in tokens.items() if i % 4 for w in ws)
-    pairs = Counter(p for i, ws in tokens.items() if i % 4 for p in zip([1, *ws], ws))
-    before, after, left = Counter(w for _, w in pairs), defaultdict(Counter), Counter()
-    for (u, _), c in pairs.items():
-        after[u][min(c, 3)] += 1
-        left[u] += c
-    total, types = sum(counts.values()), len(counts)
+    start, end = 1, 0
+    tokens = {i: [*_lowered(t), end] for i, t in by_id.items()}
+    padded = {i: [start] * order + ws for i, ws in tokens.items()}
+    occurs = {n: Counter(tuple(ws[j - n + 1 : j + 1]) for i, ws in padded.items() if i % 4 for j in range(order, len(ws))) for n in range(1, order + 1)}
+    # How many different tokens precede an n-gram; for the longest ones, how often they occur.
+    adjusted = {n: Counter(g[1:] for g in occurs[n + 1]) for n in range(1, order)} | {order: occurs[order]}
 
     def discounts(values):
         n = [max(sum(v == k for v in values), 0.5) for k in (1, 2, 3, 4)]
         y = n[0] / (n[0] + 2 * n[1])
         return [0] + [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
 
-    d2, d1 = discounts(list(pairs.values())), discounts(list(before.values()))
-    freed = sum(d1[min(v, 3)] for v in before.values()) / len(pairs)
-
-    def chance(u, w):
-        alone = max(before[w] - d1[min(before[w], 3)], 0) / len(pairs) + freed / (types + 1)
-        if not left[u]:
-            return alone
-        return (pairs[u, w] - d2[min(pairs[u, w], 3)] + sum(d2[k] * n for k, n in after[u].items()) * alone) / left[u]
-
-    for i, ws in tokens.items():
-        assert rows[i].n_tokens == len(ws) and rows[i].n_known == sum(w in counts for w in ws)
-        assert rows[i].base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + types + 1)) for w in ws))
-        assert rows[i].score == pytest.approx(sum(math.log10(chance(u, w)) for u, w in zip([1, *ws], ws)))
+    cut = {n: discounts(list(adjusted[n].values())) for n in adjusted}
+    total, freed = Counter(), Counter()
+    for n, grams in adjusted.items():
+        for g, c in grams.items():
+            total[g[:-1]] += c
+            freed[g[:-1]] += cut[n][min(c, 3)]
+    types = len(occurs[1])
+
+    def chance(gram):
+        if not gram:
+            return 1 / (types + 1)
+        if not total[gram[:-1]]:
+            return chance(gram[1:])
+        c = adjusted[len(gram)][gram]
+        return (c - cut[len(gram)][min(c, 3)] + freed[gram[:-1]] * chance(gram[1:])) / total[gram[:-1]]
+
+    seen = sum(occurs[1].values())
+    for i, ws in padded.items():
+        own = [(w,) for w in tokens[i]]
+        assert rows[i].n_tokens == len(own) and rows[i].n_known == sum(w in occurs[1] for w in own)
+        assert rows[i].base_score == pytest.approx(sum(math.log10((occurs[1][w] + 1) / (seen + types + 1)) for w in own))
+        assert rows[i].score == pytest.approx(sum(math.log10(chance(tuple(ws[j - order + 1 : j + 1]))) for j in range(order, len(ws))))
     # Over all words and one unknown word, probabilities add up to 1.
-    for u in ("the", "unseen", 1):
-        assert sum(chance(u, w) for w in [*counts, "unseen"]) == pytest.approx(1)
+    for context in (("of", "the"), ("the", "unseen"), (start, start)):
+        assert sum(chance((*context[3 - order :], w)) for (w,) in [*occurs[1], ("unseen",)]) == pytest.approx(1)
 
     nothing = language_model.train(no_docs, new_workspace(spark, "test"))
     assert {r.score for r in language_model.score(docs, nothing).collect()} == {0.0}
