@@ -42,10 +42,10 @@ ORDER = 3
 #: Numbers kept per n-gram, in this order.
 OCCURS, ADJUSTED, FOLLOWED, ONCE, TWICE, MORE = range(6)
 _BITS = 40
-_BLOB = "shard long, keys binary, numbers binary"
+_BLOB = "shard long, keys binary, rows binary, kinds binary"
 _LARGE = 255
-#: Numbers a counting task holds before it passes them on.
-_HELD = 3_000_000
+#: N-grams a counting task holds before it passes them on.
+_HELD = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -84,18 +84,28 @@ def _pack(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
-def _unpack(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def _sums(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted different keys and their rows of ``numbers`` added up."""
-    if not len(keys):
-        return keys, numbers
+def _kinds(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the different rows of ``numbers`` each row is, and those rows; most n-grams share a few."""
+    mark = np.zeros(len(numbers), np.uint64)
+    for column in numbers.T:
+        mark = combine(mark, np.ascontiguousarray(column).view(np.uint64))
+    which, different = pd.factorize(mark)
+    first = np.empty(len(different), np.int64)
+    first[which[::-1]] = np.arange(len(which))[::-1]
+    return which.astype(np.uint64), numbers[first]
+
+
+def _sums(keys: np.ndarray, numbers: np.ndarray, row: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different keys and their ``numbers`` added up; ``row`` tells each key's row, if not its own place."""
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    return keys[first], np.stack([np.add.reduceat(column[order], first) for column in numbers.T], axis=1)
+    row = order if row is None else row[order]
+    return keys[first], np.stack([np.add.reduceat(column[row], first) for column in numbers.T], axis=1)
 
 
 def _store(folder: str, keys: np.ndarray, numbers: np.ndarray) -> None:
@@ -202,20 +212,23 @@ def _train_level(texts: DataFrame, folder: str, length: int, order: int, shards:
             keys, numbers = _sums(*map(np.concatenate, zip(*held)))
             edges = np.searchsorted(keys, np.arange(shards + 1, dtype=np.uint64) << np.uint64(_BITS))
             own = np.flatnonzero(np.diff(edges))
-            rows = [slice(edges[s], edges[s + 1]) for s in own]
-            steps = [np.diff(keys[r], prepend=np.uint64(s << _BITS)) for s, r in zip(own.tolist(), rows)]
-            packed = [pa.array([_pack(x) for x in column], pa.binary()) for column in (steps, [numbers[r].T for r in rows])]
-            return pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), *packed], names=["shard", "keys", "numbers"])
+            columns: list[list[bytes]] = [[], [], []]
+            for shard in own.tolist():
+                part = slice(edges[shard], edges[shard + 1])
+                row, kinds = _kinds(numbers[part])
+                steps = np.diff(keys[part], prepend=np.uint64(shard << _BITS))
+                for column, value in zip(columns, (_pack(steps), _pack(row), kinds.tobytes())):
+                    column.append(value)
+            return pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), *(pa.array(c, pa.binary()) for c in columns)], names=["shard", "keys", "rows", "kinds"])
 
         size = 0
         for _, piece in pieces(batches):
             held.append(_sums(*_counts(_Windows(piece, order, shards), folder, length, order)))
             size += len(held[-1][0])
-            most = _HELD // held[-1][1].shape[1]
-            if size > 2 * most:
+            if size > 2 * _HELD:
                 held = [_sums(*map(np.concatenate, zip(*held)))]
                 size = len(held[0][0])
-                if size > most:
+                if size > _HELD:
                     yield out()
                     held, size = [], 0
         if held:
@@ -224,9 +237,11 @@ def _train_level(texts: DataFrame, folder: str, length: int, order: int, shards:
     def store(group: pd.DataFrame) -> pd.DataFrame:
         """Write one shard; return what it adds to the level's sums."""
         shard = int(group["shard"].iloc[0])
-        keys = [np.cumsum(_unpack(k, np.uint64)) + np.uint64(shard << _BITS) for k in group["keys"]]
-        numbers = [_unpack(n, np.float64).reshape(-1, len(k)).T for n, k in zip(group["numbers"], keys)]
-        keys, numbers = _sums(np.concatenate(keys), np.concatenate(numbers))
+        keys = [np.cumsum(_unpack(k)) + np.uint64(shard << _BITS) for k in group["keys"]]
+        kinds = [np.frombuffer(k, np.float64).reshape(-1, 1 if length == order else 6) for k in group["kinds"]]
+        skipped = np.cumsum([0, *map(len, kinds)])
+        row = [_unpack(r).astype(np.int64) + n for r, n in zip(group["rows"], skipped)]
+        keys, numbers = _sums(np.concatenate(keys), np.concatenate(kinds), np.concatenate(row))
         numbers = np.rint(numbers).astype(np.int64)
         _store(f"{folder}/{length}/{shard}", keys, numbers)
         real = numbers[keys != _start_key(length, shards)] if length < order else numbers
@@ -245,7 +260,7 @@ def _train_level(texts: DataFrame, folder: str, length: int, order: int, shards:
     return Level(discounts, adjusted, kinds, occurs, freed / adjusted if adjusted else 1.0)
 
 
-def train(docs: DataFrame, folder: str, text: str = "text", order: int = ORDER, shard_bytes: int = 24 << 20) -> Model:
+def train(docs: DataFrame, folder: str, text: str = "text", order: int = ORDER, shard_bytes: int = 16 << 20) -> Model:
     """Count the texts of ``docs`` and store the model in a new folder that all workers can read.
 
     ``order``: tokens in the longest n-grams, two at least. ``shard_bytes``: bytes of text per
