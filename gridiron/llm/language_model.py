@@ -45,7 +45,7 @@ _BITS = 40
 _BLOB = "shard long, keys binary, rows binary, kinds binary"
 _LARGE = 255
 #: N-grams a counting task holds before it passes them on.
-_HELD = 1_000_000
+_HELD = 500_000
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ def _kinds(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     which, different = pd.factorize(mark)
     first = np.empty(len(different), np.int64)
     first[which[::-1]] = np.arange(len(which))[::-1]
-    return which.astype(np.uint64), numbers[first]
+    return which, numbers[first]
 
 
 def _sums(keys: np.ndarray, numbers: np.ndarray, row: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -180,18 +180,18 @@ def _start_key(length: int, shards: int) -> int:
 
 def _counts(window: _Windows, folder: str, length: int, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys and numbers that the texts add to the n-grams of a length."""
-    ends = window.ends
+    ends, grams = window.ends, window.grams[length - 1]
     if length == order:
-        return _keys(window.grams[length - 1][ends], window.shards), np.ones((len(ends), 1))
-    longer = window.numbers(folder, length + 1, ends)
-    occurs = np.maximum(longer[:, OCCURS], 1)
-    adjusted = longer[:, ADJUSTED] if longer.shape[1] > 1 else longer[:, OCCURS]
-    ended, begun = np.zeros((len(ends), 6)), np.zeros((len(ends), 6))
+        return _sums(_keys(grams[ends], window.shards), np.ones((1, 1)), np.zeros(len(ends), np.int64))
+    longer = window.numbers(folder, length + 1, ends)[:, : ADJUSTED + 1]
+    row, kinds = _kinds(longer)
+    occurs, adjusted = np.maximum(kinds[:, 0], 1), kinds[:, -1]
+    ended, begun = np.zeros((len(kinds), 6)), np.zeros((len(kinds), 6))
     ended[:, OCCURS], ended[:, ADJUSTED] = 1, 1 / occurs
     begun[:, FOLLOWED] = adjusted / occurs
-    begun[np.arange(len(ends)), ONCE - 1 + np.clip(adjusted, 1, 3)] = 1 / occurs
-    grams = window.grams[length - 1]
-    return _keys(np.concatenate((grams[ends], grams[ends - 1])), window.shards), np.concatenate((ended, begun))
+    begun[np.arange(len(kinds)), ONCE - 1 + np.clip(adjusted, 1, 3)] = 1 / occurs
+    keys = _keys(np.concatenate((grams[ends], grams[ends - 1])), window.shards)
+    return _sums(keys, np.concatenate((ended, begun)), np.concatenate((row, row + len(kinds))))
 
 
 def _discounts(seen: np.ndarray) -> tuple[float, ...]:
@@ -217,13 +217,13 @@ def _train_level(texts: DataFrame, folder: str, length: int, order: int, shards:
                 part = slice(edges[shard], edges[shard + 1])
                 row, kinds = _kinds(numbers[part])
                 steps = np.diff(keys[part], prepend=np.uint64(shard << _BITS))
-                for column, value in zip(columns, (_pack(steps), _pack(row), kinds.tobytes())):
+                for column, value in zip(columns, (_pack(steps), _pack(row.astype(np.uint64)), kinds.tobytes())):
                     column.append(value)
             return pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), *(pa.array(c, pa.binary()) for c in columns)], names=["shard", "keys", "rows", "kinds"])
 
         size = 0
         for _, piece in pieces(batches):
-            held.append(_sums(*_counts(_Windows(piece, order, shards), folder, length, order)))
+            held.append(_counts(_Windows(piece, order, shards), folder, length, order))
             size += len(held[-1][0])
             if size > 2 * _HELD:
                 held = [_sums(*map(np.concatenate, zip(*held)))]
