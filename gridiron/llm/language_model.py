@@ -43,7 +43,6 @@ ORDER = 3
 OCCURS, ADJUSTED, FOLLOWED, ONCE, TWICE, MORE = range(6)
 _BITS = 40
 _BLOB = "shard long, keys binary, rows binary, kinds binary"
-_LARGE = 255
 #: N-grams a counting task holds before it passes them on.
 _HELD = 500_000
 
@@ -109,12 +108,12 @@ def _sums(keys: np.ndarray, numbers: np.ndarray, row: np.ndarray | None = None)
 
 
 def _store(folder: str, keys: np.ndarray, numbers: np.ndarray) -> None:
-    """One shard's keys as 32 and 8 bits, and its numbers in a byte each; large ones follow apart."""
+    """One shard's keys as 32 and 8 bits, and which of the different rows of numbers each has."""
+    row, kinds = _kinds(numbers)
     write_array(f"{folder}.high", (keys >> np.uint64(8)).astype(np.uint32))
     write_array(f"{folder}.low", keys.astype(np.uint8))
-    write_array(f"{folder}.small", np.minimum(numbers, _LARGE).astype(np.uint8))
-    large = np.flatnonzero(numbers.ravel() >= _LARGE)
-    write_array(f"{folder}.large", np.stack((large, numbers.ravel()[large])))
+    write_array(f"{folder}.row", row.astype(np.min_scalar_type(len(kinds))))
+    write_array(f"{folder}.kinds", kinds)
 
 
 def _find(folder: str, keys: np.ndarray) -> np.ndarray:
@@ -124,9 +123,9 @@ def _find(folder: str, keys: np.ndarray) -> np.ndarray:
     edges = np.concatenate(([0], np.flatnonzero(np.diff(shards)) + 1, [len(keys)]))
     for start, end in zip(edges, edges[1:]):
         path = f"{folder}/{shards[start]}"
-        high, low, small, large = (open_array(f"{path}.{kind}") for kind in ("high", "low", "small", "large"))
+        high, low, row, kinds = (open_array(f"{path}.{kind}") for kind in ("high", "low", "row", "kinds"))
         if out is None:
-            out = np.zeros((len(keys), small.shape[1]), np.int64)
+            out = np.zeros((len(keys), kinds.shape[1]), np.int64)
         wanted = keys[start:end]
         top, rest = ((wanted >> np.uint64(8)) & np.uint64(2**32 - 1)).astype(np.uint32), wanted.astype(np.uint8)
         at, found = np.searchsorted(high, top), np.full(len(wanted), -1)
@@ -137,10 +136,7 @@ def _find(folder: str, keys: np.ndarray) -> np.ndarray:
             open_rows = open_rows[~same]
             at[open_rows] += 1
         known = np.flatnonzero(found >= 0)
-        values = small[found[known]].astype(np.int64)
-        row, column = np.nonzero(values == _LARGE)
-        values[row, column] = large[1][np.searchsorted(large[0], found[known][row] * small.shape[1] + column)]
-        out[start + known] = values
+        out[start + known] = kinds[row[found[known]]]
     return out
 
 
