@@ -1,9 +1,9 @@
 """Removing lines that many documents of a host share, such as menus and notices.
 
 Lines are normalised and hashed; the different documents that hold each line are counted
-per host. Lines that a large enough share or number of them hold are removed, and a document that loses most of its words
-is rejected. Documents with the same text count once, so copies alone do not make a line
-common.
+per host. Lines that a large enough share or number of them hold are removed, and a document
+that loses most of its words or has too few left is rejected. Documents with the same text
+count once, so copies alone do not make a line common.
 """
 
 from __future__ import annotations
@@ -109,15 +109,16 @@ def filter_common_lines(
     max_share: float = 0.02,
     always_common: int = 10_000,
     least_left: float = 0.5,
+    least_words: int = 50,
 ) -> DataFrame:
     """One row per row of ``docs``: its key, counts over its whole text, and the verdict.
 
     - ``n_words``, ``word_chars``: words between ASCII white space, and their characters;
     - ``n_symbols``: characters of ``#*$%&|<>``; ``n_dup_lines``: lines equal to an earlier one;
     - ``n_repeat_words``: words in windows of three that occur again in the text;
-    - ``base_failed``: under 50 words, or over half of them repeated;
+    - ``base_failed``: under ``least_words`` words, or over half of them repeated;
     - ``n_common_words`` and ``clean_text``: words in common lines, and the text without those;
-    - ``kept``: not ``base_failed``, and at least ``least_left`` of the words are left.
+    - ``kept``: not ``base_failed``, and at least ``least_left`` of the words and ``least_words`` are left.
 
     A line is common if more than ``max_share`` of its host's documents hold it, and more than
     ``max_documents``, since a few may share a line by chance. In a very large host, more than
@@ -144,8 +145,8 @@ def filter_common_lines(
             drop = [f and next(common) for f in filled]
             lost.append(sum(len(line.split()) for line, d in zip(lines, drop) if d))
             clean.append(b"\n".join([line for line, d in zip(lines, drop) if not d]) if any(drop) else t)
-        failed = (n_words < 50) | (100 * repeated > 50 * n_words)
-        kept = ~failed & (n_words - np.array(lost) >= least_left * n_words)
+        failed = (n_words < least_words) | (100 * repeated > 50 * n_words)
+        kept = ~failed & (n_words - np.array(lost) >= np.maximum(least_left * n_words, least_words))
         return [n_words, chars, symbols, again, repeated, failed, lost, pa.array(clean, pa.binary()).cast(pa.string()), kept]
 
     columns = (

@@ -282,3 +282,12 @@ def test_quality_classifier_on_held_out_documents(spark, no_docs):
     assert quality_classifier.train(no_docs, labels).combined is None
 
 
+
+
+def test_documents_with_few_words_left_are_rejected(spark):
+    menu = " ".join(f"menu{i}" for i in range(20))
+    body = lambda i, n: " ".join(f"{'abcdefghij'[i]}{'klmnopqrst'[k % 10]}{'uvwxy'[k // 10]}" for k in range(n))
+    rows = [(i, f"{menu}\n{body(i, 49 if i < 5 else 50)}", "a") for i in range(10)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r for r in line_frequency.filter_common_lines(made, new_workspace(spark, "test")).collect()}
+    assert all(not r.base_failed and r.n_common_words == 20 and r.kept == (i >= 5) for i, r in found.items())
