@@ -106,3 +106,12 @@ def test_kick_geometry(spark, recorded, yardline, yards, h, v, hd, vd):
     ).select("k", "h", "v", G.to_degrees("h").alias("hd"), G.to_degrees("v").alias("vd")).first()
     assert row.k == yards
     assert [round(x, 6) for x in (row.h, row.v, row.hd, row.vd)] == [h, v, hd, vd]
+
+
+@pytest.mark.parametrize(
+    "text, want", [("\tDEN\u00a0", "DEN"), ("\u2003a b\n", "a b"), ("\u00a0 \t", None), ("", None), (None, None), ("é", "é")]
+)
+def test_white_space_of_any_kind_is_trimmed(spark, text, want):
+    assert _one(spark, G.nullif_blank("v"), text) == want
+    assert _one(spark, G.franchise_code("v"), text) == want
+    assert _one(spark, G.trimmed("v"), text) == (want if want or text is None else "")
