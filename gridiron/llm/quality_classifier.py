@@ -165,7 +165,7 @@ def train(
     rounds: int = 3,
     confident: float = 0.95,
 ) -> Classifier:
-    """Train on at most ``max_labelled`` labelled and ``max_free`` other documents.
+    """Train on at most ``max_labelled`` labelled and ``max_free`` unlabelled documents.
 
     ``labels`` has the key and a ``label`` of 1 for good and 0 for bad; null labels and keys
     are left out. A view passes on judgements with a probability of at least ``confident``.
@@ -181,6 +181,8 @@ def train(
     # A tenth below the limit, so that chance does not carry the sample over it.
     rate = 0.9 * max_free / max(docs.count(), 1)
     others = row.where(F.pmod(F.xxhash64("row.id", F.lit(1)), F.lit(1 << 32)) < rate * (1 << 32))
+    # Labelled documents never come back as free ones, whether chosen for training or not.
+    others = others.join(known, F.col("row.id") == F.col("labelled"), "left_anti")
     others = others.select(F.struct("row.id", F.lit(-1).alias("good")).alias("row"), "text", *meta)
     own = {name: F.col(name) for name in meta}
 

@@ -291,3 +291,14 @@ def test_documents_with_few_words_left_are_rejected(spark):
     made = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = {r.doc_id: r for r in line_frequency.filter_common_lines(made, new_workspace(spark, "test")).collect()}
     assert all(not r.base_failed and r.n_common_words == 20 and r.kept == (i >= 5) for i, r in found.items())
+
+
+def test_labelled_documents_are_never_judged_as_free_ones(spark, monkeypatch):
+    rows = [(i, f"{'good' if i % 2 else 'bad'} text {i}", "a", "en", 10) for i in range(60)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long")
+    seen = []
+    monkeypatch.setattr(quality_classifier, "co_train", lambda text, meta, labels, free, *_: seen.append((len(labels), len(free))))
+    for labelled in (40, 60):
+        labels = made.where(f"doc_id < {labelled}").selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS quality")
+        quality_classifier.train(made, labels, max_labelled=10, max_free=1000)
+    assert seen == [(10, 20), (10, 0)]
