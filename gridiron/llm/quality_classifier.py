@@ -1,15 +1,16 @@
 """Quality classifier trained from two views of a document that teach each other.
 
 One classifier sees the text, the other the page's metadata (source, language, length). Both
-start from labelled documents. In each round, either gives its most confident judgements of
-unlabelled documents to the other as further training rows. At the end both are calibrated on
-labelled documents kept aside, combined, and score every document.
+start from labelled documents. In each round, both judge every unlabelled document, and either
+gives the other a sample of its confident judgements as further training rows. At the end both
+are calibrated on labelled documents kept aside, combined, and score every document.
 
-Training uses bounded samples, chosen by a hash of the key; scoring covers all rows.
+Only the rows that a model is fitted on are bounded samples, chosen by hashes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -113,44 +114,98 @@ class Classifier:
         return _sigmoid(self.combined.logit(np.column_stack((self.text.logit(text), self.meta.logit(meta)))))
 
 
+#: Features and labels of rows that one view gives the other.
+Lesson = tuple[np.ndarray, np.ndarray]
+
+
 def co_train(
-    text: np.ndarray, meta: np.ndarray, labels: np.ndarray, free_text: np.ndarray, free_meta: np.ndarray, rounds: int, confident: float
+    text: np.ndarray, meta: np.ndarray, labels: np.ndarray, exchange: Callable[[Linear, Linear], tuple[Lesson, Lesson]], rounds: int
 ) -> Classifier:
-    """Train both views on labelled rows and on each other's confident judgements of free rows."""
+    """Train both views on labelled rows and on each other's confident judgements.
+
+    ``exchange`` takes the text's and the metadata's model and returns what each is to learn from the other.
+    """
     aside = np.arange(len(labels)) % 4 == 0
     if min((np.bincount(labels[part], minlength=2).min() if len(labels) else 0) for part in (aside, ~aside)) < 3:
         return Classifier(None, None, None, float(labels.mean()) if len(labels) else 1.0)
-    views, free = (text[~aside], meta[~aside]), (free_text, free_meta)
-    taught: list[tuple[np.ndarray, np.ndarray]] = [(np.empty(0, np.int64), np.empty(0)) for _ in views]
-    for turn in range(rounds + 1):
-        models = [
-            Linear.fit(np.concatenate((view, pool[rows])), np.concatenate((labels[~aside], given)))
-            for view, pool, (rows, given) in zip(views, free, taught)
-        ]
-        if turn < rounds and len(free_text):
-            chances = [_sigmoid(m.logit(pool)) for m, pool in zip(models, free)]
-            # Each view learns what the other is sure of.
-            taught = [(rows := np.flatnonzero(np.abs(c - 0.5) > confident - 0.5), np.round(c[rows])) for c in reversed(chances)]
+    own = [(view[~aside], labels[~aside]) for view in (text, meta)]
+    models = [Linear.fit(*rows) for rows in own]
+    for _ in range(rounds):
+        lessons = exchange(*models)
+        models = [Linear.fit(*map(np.concatenate, zip(rows, lesson))) for rows, lesson in zip(own, lessons)]
     logits = np.column_stack((models[0].logit(text[aside]), models[1].logit(meta[aside])))
     return Classifier(*models, Linear.fit(logits, labels[aside]), float(labels.mean()))
 
 
-def _features(docs: DataFrame, key: str, text: str, meta: dict[str, Column]) -> DataFrame:
-    """Key, ``text_features`` and ``meta_features`` of every row."""
+def _both_views(texts: list[bytes | None], columns: Sequence[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+    """Features of some rows' texts, and of their metadata."""
+    about = zip(*(c.to_pylist() for c in columns))
+    return np.stack([_text_features(t) for t in texts]), np.stack([_meta_features(*values) for values in about])
+
+
+def _as_lists(rows: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), rows.shape[1]).cast(pa.list_(pa.float32()))
 
-    def run(texts: list[bytes | None], *columns: pa.Array) -> list:
-        rows = np.stack([_text_features(t) for t in texts])
-        about = np.stack([_meta_features(*values) for values in zip(*(c.to_pylist() for c in columns))])
-        as_lists = lambda x: pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.float32()))
-        return [as_lists(rows), as_lists(about)]
 
-    return map_texts(docs, key, text, "text_features array<float>, meta_features array<float>", run, **meta)
+def _as_rows(column: pa.ChunkedArray, width: int) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(column), width)
+
+
+VIEWS = "text_view array<float>, meta_view array<float>"
+#: Hashes of rows are cut to as many values; a sample is the rows below a limit.
+PLACES = 1 << 32
 
 
 def _meta_columns(source: str, language: str, length: str) -> dict[str, Column]:
     return {"source": F.col(source).cast("string"), "language": F.col(language).cast("string"), "length": F.col(length).cast("long")}
 
 
+def _exchange(
+    docs: DataFrame, known: DataFrame, meta: Sequence[str], most: int, confident: float
+) -> Callable[[Linear, Linear], tuple[Lesson, Lesson]]:
+    """What two models teach each other about the rows of ``docs`` that are not in ``known``.
+
+    Both judge every row. At most about ``most`` confident judgements of each are passed on,
+    the same share of all. Rows with equal text and metadata count once.
+    """
+    placed = docs.withColumn("place", F.pmod(F.xxhash64("text", *meta), F.lit(PLACES)))
+    columns = {name: F.col(name) for name in (*meta, "place")}
+    free = lambda rows: rows.join(known, F.col("id") == F.col("labelled"), "left_anti")
+
+    def exchange(text_model: Linear, meta_model: Linear) -> tuple[Lesson, Lesson]:
+        def judge(texts: list[bytes | None], *values: pa.Array) -> tuple:
+            views = _both_views(texts, values[:-1])
+            chances = [_sigmoid(m.logit(view)) for m, view in zip((text_model, meta_model), views)]
+            return views, chances, [np.abs(c - 0.5) > confident - 0.5 for c in chances], values[-1]
+
+        def sure(texts: list[bytes | None], *values: pa.Array) -> list:
+            _, _, found, place = judge(texts, *values)
+            return [*found, place]
+
+        marked = free(map_texts(placed, "id", "text", "text_sure boolean, meta_sure boolean, place long", sure, **columns))
+        counts = marked.agg(*(F.approx_count_distinct(F.when(F.col(c), F.col("place"))) for c in ("text_sure", "meta_sure"))).first()
+        # A tenth below the limit, since the counts are approximate.
+        limits = [int(PLACES * min(1.0, 0.9 * most / max(n, 1))) for n in counts]
+
+        def passed_on(texts: list[bytes | None], *values: pa.Array) -> list:
+            views, chances, found, place = judge(texts, *values)
+            chosen = [f & (place.to_numpy() < limit) for f, limit in zip(found, limits)]
+            rows = np.flatnonzero(chosen[0] | chosen[1])
+            given = [np.where(c, np.round(p), -1).astype(np.int32)[rows] for c, p in zip(chosen, chances)]
+            return [rows, place.take(pa.array(rows)), *given, *(_as_lists(view[rows]) for view in views)]
+
+        schema = f"place long, by_text int, by_meta int, {VIEWS}"
+        rows = free(map_texts(placed.where(F.col("place") < max(limits)), "id", "text", schema, passed_on, many=True, **columns))
+        rows = rows.groupBy("place").agg(F.min(F.struct("by_text", "by_meta", "text_view", "meta_view")).alias("row"))
+        sample = rows.select("place", "row.*").toArrow().sort_by("place")
+        by_text, by_meta = sample["by_text"].to_numpy(), sample["by_meta"].to_numpy()
+        text, about = _as_rows(sample["text_view"], PAIR_BUCKETS + STYLE), _as_rows(sample["meta_view"], META_BUCKETS)
+        # Each view learns what the other is sure of.
+        return (text[by_meta >= 0], by_meta[by_meta >= 0]), (about[by_text >= 0], by_text[by_text >= 0])
+
+    return exchange
+
+
 def train(
     docs: DataFrame,
     labels: DataFrame,
@@ -161,45 +216,30 @@ def train(
     language: str = "lang",
     length: str = "n_chars",
     max_labelled: int = 8000,
-    max_free: int = 8000,
+    max_taught: int = 8000,
     rounds: int = 3,
     confident: float = 0.95,
 ) -> Classifier:
-    """Train on at most ``max_labelled`` labelled and ``max_free`` unlabelled documents.
+    """Train on at most ``max_labelled`` labelled documents, and on judgements of all others.
 
     ``labels`` has the key and a ``label`` of 1 for good and 0 for bad; null labels and keys
-    are left out. A view passes on judgements with a probability of at least ``confident``.
+    are left out. In each round, both views judge every document without a label. Of those
+    judged with a probability of at least ``confident``, a view passes on ``max_taught`` at most.
     """
     meta = _meta_columns(source, language, length)
     known = labels.select(F.col(key).alias("labelled"), F.col(label).cast("int").alias("good")).dropna().where("good in (0, 1)")
     known = known.groupBy("labelled").agg(F.min("good").alias("good"))
     chosen = known.orderBy(F.xxhash64("labelled")).limit(max_labelled)
-    row = docs.select(F.struct(F.col(key).alias("id")).alias("row"), F.col(text).alias("text"), *(c.alias(n) for n, c in meta.items()))
-    with_label = row.join(F.broadcast(chosen), F.col("row.id") == F.col("labelled")).select(
-        F.struct("row.id", "good").alias("row"), "text", *meta
-    )
-    # A tenth below the limit, so that chance does not carry the sample over it.
-    rate = 0.9 * max_free / max(docs.count(), 1)
-    others = row.where(F.pmod(F.xxhash64("row.id", F.lit(1)), F.lit(1 << 32)) < rate * (1 << 32))
-    # Labelled documents never come back as free ones, whether chosen for training or not.
-    others = others.join(known, F.col("row.id") == F.col("labelled"), "left_anti")
-    others = others.select(F.struct("row.id", F.lit(-1).alias("good")).alias("row"), "text", *meta)
-    own = {name: F.col(name) for name in meta}
-
-    def views(rows: DataFrame, most: int) -> DataFrame:
-        """Features of at most ``most`` keys; a key's repeated rows count once."""
-        once = _features(rows, "row", "text", own).groupBy("row").agg(F.min(F.struct("text_features", "meta_features")).alias("view"))
-        return once.limit(most).select("row.*", "view.*")
-
-    sample = views(with_label, max_labelled).union(views(others, max_free)).toArrow()
-    sample = sample.sort_by([("id", "ascending"), ("good", "ascending")])
-    good = sample["good"].to_numpy()
-    text_view, meta_view = (
-        sample[name].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(good), width)
-        for name, width in (("text_features", PAIR_BUCKETS + STYLE), ("meta_features", META_BUCKETS))
+    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), *(c.alias(n) for n, c in meta.items()))
+    labelled = rows.join(F.broadcast(chosen), F.col("id") == F.col("labelled")).select(F.struct("id", "good").alias("row"), "text", *meta)
+    views = map_texts(
+        labelled, "row", "text", VIEWS, lambda texts, *values: [*map(_as_lists, _both_views(texts, values))], **{n: F.col(n) for n in meta}
     )
-    known, free = good >= 0, good < 0
-    return co_train(text_view[known], meta_view[known], good[known].astype(np.int64), text_view[free], meta_view[free], rounds, confident)
+    once = views.groupBy("row").agg(F.min(F.struct("text_view", "meta_view")).alias("view"))  # a key's repeated rows count once
+    sample = once.select("row.*", "view.*").toArrow().sort_by("id")
+    text_view, meta_view = _as_rows(sample["text_view"], PAIR_BUCKETS + STYLE), _as_rows(sample["meta_view"], META_BUCKETS)
+    exchange = _exchange(rows, known, list(meta), max_taught, confident)
+    return co_train(text_view, meta_view, sample["good"].to_numpy().astype(np.int64), exchange, rounds)
 
 
 def classify(
@@ -220,8 +260,7 @@ def classify(
     """
 
     def run(texts: list[bytes | None], *columns: pa.Array) -> list:
-        rows = np.stack([_text_features(t) for t in texts])
-        about = np.stack([_meta_features(*values) for values in zip(*(c.to_pylist() for c in columns))])
+        rows, about = _both_views(texts, columns)
         scores = model.scores(rows, about)
         own = [
             pa.nulls(len(texts), pa.float64()) if view is None else _sigmoid(view.logit(x).astype(np.float64))

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -282,8 +283,6 @@ def test_quality_classifier_on_held_out_documents(spark, no_docs):
     assert quality_classifier.train(no_docs, labels).combined is None
 
 
-
-
 def test_documents_with_few_words_left_are_rejected(spark):
     menu = " ".join(f"menu{i}" for i in range(20))
     body = lambda i, n: " ".join(f"{'abcdefghij'[i]}{'klmnopqrst'[k % 10]}{'uvwxy'[k // 10]}" for k in range(n))
@@ -293,12 +292,18 @@ def test_documents_with_few_words_left_are_rejected(spark):
     assert all(not r.base_failed and r.n_common_words == 20 and r.kept == (i >= 5) for i, r in found.items())
 
 
-def test_labelled_documents_are_never_judged_as_free_ones(spark, monkeypatch):
-    rows = [(i, f"{'good' if i % 2 else 'bad'} text {i}", "a", "en", 10) for i in range(60)]
-    made = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long")
-    seen = []
-    monkeypatch.setattr(quality_classifier, "co_train", lambda text, meta, labels, free, *_: seen.append((len(labels), len(free))))
-    for labelled in (40, 60):
-        labels = made.where(f"doc_id < {labelled}").selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS quality")
-        quality_classifier.train(made, labels, max_labelled=10, max_free=1000)
-    assert seen == [(10, 20), (10, 0)]
+def test_confident_judgements_come_from_all_documents_without_a_label(spark):
+    made_up = [(i, f"{'#$% 12' if i % 3 == 0 else 'plain words'} {i}", "en", "spam" if i % 3 == 0 else "news", 10) for i in range(900)]
+    rows = spark.createDataFrame([*made_up, *made_up[:90], (None, "plain words", "en", "news", 10)], "id long, text string, language string, source string, length long")
+    known = spark.createDataFrame([(i,) for i in range(300)], "labelled long")
+    texts, about = quality_classifier._both_views([r[1].encode() for r in made_up], [pa.array([r[k] for r in made_up]) for k in (3, 2, 4)])
+    good = np.array([i % 3 != 0 for i in range(900)], np.int64)
+    models = quality_classifier.Linear.fit(texts, good), quality_classifier.Linear.fit(about, good)
+    learn = lambda most: quality_classifier._exchange(rows, known, ["source", "language", "length"], most, 0.9)(*models)
+    for view, (given, labels) in zip((texts, about), learn(10_000)):
+        assert len(labels) == 601 and labels.sum() == 401  # each without a label, once
+        assert {tuple(x) for x in view[300:]} <= {tuple(x) for x in given}
+    for given, labels in learn(100):
+        assert 50 < len(labels) <= 120 and 0 < labels.sum() < len(labels)
+    none = quality_classifier._exchange(rows.limit(0), known, ["source", "language", "length"], 10, 0.9)(*models)
+    assert [x.shape for lesson in none for x in lesson] == [(0, texts.shape[1]), (0,), (0, about.shape[1]), (0,)]
