@@ -1,8 +1,8 @@
 """URL filter: block and allow rules, and boosted trees for URLs no rule covers.
 
 The trees see lexical features alone: length, depth, share of digits, entropy, number of
-parameters, and how many of the other rules for the same host suffix block. Everything
-runs as DataFrame expressions.
+parameters, how common the path's suffix (such as ``.html``) is among all URLs, and how many of
+the other rules for the host's suffix block. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -18,9 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK, ALLOW = "block", "allow"
-FEATURES = ["length", "host_length", "depth", "digit_ratio", "entropy", "parameters", "top_suffix_rate", "suffix_rate"]
+LEXICAL = ["length", "host_length", "depth", "digit_ratio", "entropy", "parameters"]
+FEATURES = [*LEXICAL, "path_suffix_share", "top_suffix_rate", "suffix_rate"]
 #: With fewer other rules, the rate of a suffix mostly tells which rule was left out.
 LEAST_RULES = 5
+#: Path suffixes with less than this share of all URLs count as unique.
+LEAST_SHARE = 1e-4
 
 
 def url_host(url: Column) -> Column:
@@ -78,6 +81,16 @@ def _suffix_rates(rows: DataFrame, labelled: DataFrame, suffix: str, rate: str,
     return joined.withColumn(rate, share).drop("known", "n_rules", "n_blocking")
 
 
+def _path_suffix_share(rows: DataFrame) -> DataFrame:
+    """Add the share of all URLs whose path ends alike: with the same file suffix, a slash, or neither."""
+    rows = rows.withColumn("path_suffix", F.lower(F.regexp_extract("path", r"(\.[A-Za-z0-9]+|/)$", 1)))
+    total = rows.agg(F.count(F.lit(1))).first()[0]
+    shares = rows.groupBy(F.col("path_suffix").alias("known")).agg((F.count(F.lit(1)) / F.lit(total)).alias("share"))
+    common = F.broadcast(shares.where(F.col("share") >= LEAST_SHARE))  # at most 1 / LEAST_SHARE rows
+    joined = rows.join(common, rows["path_suffix"] == common["known"], "left")
+    return joined.withColumn("path_suffix_share", F.coalesce("share", F.lit(0.0))).drop("known", "share", "path_suffix")
+
+
 def filter_urls(
     pages: DataFrame,
     rules: dict[str, str],
@@ -110,6 +123,7 @@ def filter_urls(
     classes = labelled.agg(F.count("label").alias("n"), F.count_if(F.col("label") == 1).alias("blocked")).first()
     if 0 < classes.blocked < classes.n:
         described = rows.withColumns(lexical_features(F.col("url"), F.col("host"), F.col("path")))
+        described = _path_suffix_share(described)
         overall = classes.blocked / classes.n
         described = _suffix_rates(described, labelled, "top_suffix", "top_suffix_rate", overall)
         described = _suffix_rates(described, labelled, "suffix", "suffix_rate", overall)

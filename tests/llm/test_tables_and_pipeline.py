@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import math
+import os
+import re
+from collections import Counter
+
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gridiron.llm import jobs, url_filter, vector_search
@@ -92,6 +98,28 @@ def test_url_trees_judge_hosts_whose_rule_is_held_out(spark):
     assert [found[i] for i in range(len(found))] == ["block"] * 96 + ["allow"] * 96
 
 
+def test_url_features_equal_plain_python(spark):
+    urls = ["http://a.b.com/x/1?q=1&r=2", "https://b.com/", "http://www.c.org/long/path/to/page.html#top", "http://d.org", "", None, "http://é.com/ß?=&z=1"]
+    urls += [f"http://{'xyz'[i % 3]}.com/{'p/' * (i % 4)}{i * 7919}{['', '.HTML', '.php'][i % 3]}" for i in range(40)]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "id long, url string")
+    host, path = url_filter.url_host(F.col("url")), url_filter.url_path(F.col("url"))
+    rows = pages.withColumns({"path": path, **url_filter.lexical_features(F.col("url"), host, path)})
+    want, endings = {}, {}
+    for i, url in enumerate(u or "" for u in urls):
+        after = url.partition("://")[2]
+        host = re.split("[/?#]", after)[0]
+        path = re.split("[?#]", after[len(host) :])[0]
+        entropy = -sum(n / len(url) * math.log2(n / len(url)) for n in Counter(url).values())
+        digits = sum(c in "0123456789" for c in url) / max(len(url), 1)
+        want[i] = len(url), len(host), path.count("/"), digits, entropy, len(re.findall("[?&][^=&#]+=", url))
+        endings[i] = "/" if path.endswith("/") else os.path.splitext(path)[1].lower()
+    shares = Counter(endings.values())
+    assert len(shares) == 4
+    for r in url_filter._path_suffix_share(rows).collect():
+        own = [*want[r.id], shares[endings[r.id]] / len(urls)]
+        assert np.allclose([r[c] for c in (*url_filter.LEXICAL, "path_suffix_share")], own), urls[r.id]
+
+
 def test_connected_components_of_chains_stars_and_pairs(spark):
     chain = [(i, i + 1) for i in range(100, 164)]
     star = [(7, i) for i in range(1000, 1200)]
