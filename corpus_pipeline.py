@@ -22,8 +22,14 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), "text", "source", "lang", "n_chars")
 
 
+#: With fewer letters, the cosine with a language depends on chance too much to reject a text.
+LEAST_LETTERS = 200
+#: Longer texts in a learned language lie far above this cosine.
+LEAST_COSINE = 0.3
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, whose language cannot be told.
+    """Drop documents without a letter, and longer ones unlike every language that was learned.
 
     If no document names its language, none can be learned; all with a letter are then kept.
     """
@@ -31,7 +37,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(_whole_rows(docs), profiles, key="row")
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("row.*")
+    short = F.length(F.regexp_replace("row.text", r"\P{L}+", "")) < LEAST_LETTERS
+    alike = F.when(F.col("score") >= LEAST_COSINE, True).otherwise(short)  # letters are counted only where they matter
+    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & alike).select("row.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -56,11 +64,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that still repeat out of the texts; ``n_chars`` follows."""
+    """Cut passages that still repeat out of the texts; ``n_chars`` follows.
+
+    Documents of which nothing is left go.
+    """
     cut = substring_dedup.remove_repeats(
         _whole_rows(docs), new_workspace(spark, "passages"), jobs.WINDOW_WORDS, key="row", keep_space=True
     )
     changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    cut = cut.where("n_removed = 0 OR n_removed < n_words")
     return cut.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
