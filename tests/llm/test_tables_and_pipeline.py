@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from gridiron.llm import jobs, url_filter, vector_search
 from gridiron.llm.components import connected_components
-from gridiron.plans.storage import new_workspace
+from gridiron.plans.storage import new_workspace, read_table, write_table
 
 
 def test_vector_search_finds_true_neighbours(spark):
@@ -129,27 +129,43 @@ def test_connected_components_of_chains_stars_and_pairs(spark):
 
 
 def test_pipeline_stages_take_effect(spark):
+    # All texts and labels are made up for the test.
     body = lambda i: " ".join(f"{'abcdefghij'[k % 10]}{'lmnop'[i * k % 5]}{k * i % 97}word" for k in range(80))
-    passage = " ".join(f"common{k}" for k in range(60))
+    junk = lambda i: " ".join(f"{'#$%&'[k * i % 4]}{k * i % 89}a{'!?'[k % 2]}" for k in range(80))
+    passage = body(31)
     rows = [(i, f"{body(i)}\n{passage if i < 3 else ''}", "en", "news", None) for i in range(1, 30)]
     rows += [(50, body(5) + "\n", "en", "news", None), (60, "12 34", "en", "news", None), (61, None, None, None, None)]
+    rows += [(62, "жшщ " * 100, None, "news", None), (63, "жшщ", None, "news", None)]  # long and short, unlike English
+    rows += [(i, junk(i), "en", "spam", None) for i in range(101, 130)]
+    rows += [(70, passage, "en", "news", None)]
     rows += rows[10:12]  # delivered twice
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     folder = new_workspace(spark, "test")
     docs.write.parquet(f"{folder}/documents.parquet")
-    docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(f"{folder}/labels.parquet")
+    labelled = docs.where("doc_id < 26 OR doc_id BETWEEN 101 AND 125")
+    labelled.selectExpr("doc_id", "CAST(doc_id < 100 AS int) AS quality", "0 AS toxic").write.parquet(f"{folder}/labels.parquet")
     left, kept = docs.withColumn("row", docs.doc_id), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        left = stage(spark, left, folder)
+        write_table(stage(spark, left, folder), f"{folder}/{name}")
+        left = read_table(spark, f"{folder}/{name}")
         assert left.columns == [*docs.columns, "row"]
         kept[name] = {r.doc_id: r for r in left.collect()}
-    assert set(kept["language identification"]) == set(range(1, 30)) | {50}
-    assert set(kept["simhash near-duplicates"]) == set(range(1, 30))
-    assert left.count() == 29
+    good, spam = set(range(1, 30)), set(range(101, 130))
+    assert set(kept["language identification"]) == good | spam | {50, 63, 70}
+    assert set(kept["quality classifier"]) - {63} == good | {50, 70}
+    assert set(kept["simhash near-duplicates"]) - {63} == good | {70}
     cut = kept["repeated passages"]
-    assert "common" not in cut[1].text and cut[1].text.startswith(body(1)) and cut[1].n_chars == len(cut[1].text)
+    assert set(cut) - {63} == good and left.where("doc_id != 63").count() == 29
+    assert passage not in cut[1].text and cut[1].text.startswith(body(1)) and cut[1].n_chars == len(cut[1].text)
     packed = corpus_pipeline.run(spark, folder)
-    assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(range(1, 30))
+    assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(cut)
+
+
+def test_pipeline_on_empty_tables(spark):
+    folder = new_workspace(spark, "test")
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    assert corpus_pipeline.run(spark, folder).count() == 0
 
 
 def test_documents_with_letters_stay_when_no_language_is_named(spark):
