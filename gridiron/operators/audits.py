@@ -168,24 +168,15 @@ def player_name_variants(staged: DataFrame, pairs: Sequence[tuple[str, str]] = P
     ``n_plays`` counts staged rows on which the id appears in any role, with or
     without a name, once per row. Ids that never have a name get no row.
     """
-    structs = F.array(*[
-        F.struct(F.col(i).alias("player_id"), F.col(n).alias("name")) for i, n in pairs
-    ])
-    present = F.array_distinct(F.filter(structs, lambda s: s["player_id"].isNotNull()))
-    flagged = F.transform(
-        present,
-        lambda s, i: F.struct(
-            s["player_id"].alias("player_id"),
-            s["name"].alias("name"),
-            # The first occurrence of the id within the row counts the row once.
-            (F.array_position(F.transform(present, lambda t: t["player_id"]), s["player_id"]) == i + 1).alias("first"),
-        ),
-    )
+    ids = F.array(*[F.col(i) for i, _ in pairs])
+    named = F.array(*[F.struct(F.col(i).alias("player_id"), F.col(n).alias("name")) for i, n in pairs])
     per_name = (
-        staged.select(F.explode(flagged).alias("p"))
-        .select("p.player_id", "p.name", "p.first")
+        staged.select(ids.alias("ids"), F.posexplode(named).alias("pos", "p"))
+        .select("ids", "pos", "p.player_id", "p.name")
+        .where(F.col("player_id").isNotNull())
         .groupBy("player_id", "name")
-        .agg(F.count_if(F.col("first")).cast("long").alias("rows_first"))
+        # The first role that holds the id counts the row once.
+        .agg(F.count_if(F.array_position("ids", F.col("player_id")) == F.col("pos") + 1).cast("long").alias("rows_first"))
     )
     return per_name.groupBy("player_id").agg(
         F.array_sort(F.collect_list("name")).alias("names"),

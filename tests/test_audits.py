@@ -87,3 +87,12 @@ def test_player_name_variants_match_brute_force(spark, odd_dir):
             plays[i] = plays.get(i, 0) + 1
     want = {k: (sorted(v), len(v), plays[k]) for k, v in names.items()}
     assert got == want
+
+
+def test_name_variants_plan_has_no_function_run_element_by_element(spark, small_dir):
+    from gridiron.operators.audits import player_name_variants
+    from gridiron.operators.staging import stage_plays
+    from gridiron.sources.tables import raw_plays
+
+    plan = player_name_variants(stage_plays(raw_plays(spark, small_dir)))._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan
