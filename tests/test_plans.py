@@ -61,3 +61,20 @@ def test_distinct_plays_shuffle_only_what_a_report_reads(spark, small_dir):
     plan = _plan(plays.groupBy("game_id").sum("yards_gained"))
     assert "SortAggregate" not in plan
     assert [len(s.split(",")) for s in _read_schemas(plan)] == [5]
+
+
+def test_plays_for_reports_are_stored_without_day_folders(spark, small_dir):
+    from gridiron.plans.warehouse import Warehouse
+
+    stored = Warehouse(spark, small_dir, store_staged=True).fingerprinted
+    assert stored.inputFiles() and not any("game_date=" in f for f in stored.inputFiles())
+
+
+def test_partitioned_writes_restore_the_session(spark):
+    from gridiron.plans.storage import open_partitions
+
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    with open_partitions(spark, 7):
+        assert spark.conf.get(setting) == "7"
+    assert spark.conf.get(setting) == before
