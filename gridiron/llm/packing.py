@@ -9,7 +9,10 @@ training takes its batches.
 from __future__ import annotations
 
 import os
+import string
+import unicodedata
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,37 +21,91 @@ from pyspark.sql import functions as F
 
 from gridiron.llm.batches import map_texts
 
-MEMO_WORDS = 600_000
+MEMO_WORDS = 1_500_000
+WORDS_AT_ONCE = 1000
 
+PUNCTUATION = string.punctuation.encode()
+OPENING = PUNCTUATION.replace(b"'", b"")  # an apostrophe may belong to the letters after it
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> tuple:
-    """The tokenizer in ``path`` and the ids, as bytes, of words seen by this worker."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path), {}
+def stays_letters(text: str) -> bool:
+    """Whether normalising the text leaves nothing but letters (some become a letter and a mark)."""
+    return unicodedata.normalize("NFC", text.lower()).isalpha()
 
 
-def word_ids(texts: list[bytes | None], path: str) -> list[bytes]:
-    """Each text's ids, little-endian and 4 bytes each, for a tokenizer that drops white space.
+class WordEncoder:
+    """Ids, as bytes, of words; remembers what it has encoded.
 
-    No token of such a tokenizer spans white space, so a word has the same ids wherever it
-    stands, and each is encoded once for many texts.
+    The tokenizer drops white space, so no token spans it and a word has the same ids wherever
+    it stands. Nor may a token join letters with the ASCII punctuation around them, so a word in
+    punctuation has the ids of its parts, and words that differ only in it are encoded once.
     """
-    tokenizer, memo = _tokenizer(path)
-    encoded = []
-    for text in texts:
-        words = (text or b"").split()
-        new = list(set(words).difference(memo))
-        if new:
-            if len(memo) > MEMO_WORDS:
-                memo.clear()
-                new = list(set(words))
-            found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            memo.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-        encoded.append(b"".join(map(memo.__getitem__, words)))
-    return encoded
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.memo: dict[bytes, bytes] = {}
+        self.added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self.ends = np.zeros(tokenizer.get_vocab_size(), bool)  # ids of tokens that end a word
+        if suffix:
+            self.ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """Each text's ids, little-endian and 4 bytes each."""
+        words = [(text or b"").split() for text in texts]
+        if len(self.memo) > MEMO_WORDS:
+            self.memo.clear()
+        self.learn(set(chain.from_iterable(words)).difference(self.memo))
+        ids_of = self.memo.__getitem__
+        return [b"".join(map(ids_of, found)) for found in words]
+
+    def learn(self, words: set[bytes]) -> None:
+        composed, plain, other = [], set(), set()
+        for word in words:
+            body = word.lstrip(OPENING)
+            letters = body.rstrip(PUNCTUATION)
+            if not (letters.isalpha() or stays_letters(letters.decode())):
+                other.add(word)
+            elif len(letters) == len(word):
+                plain.add(word)
+            elif any(token in word for token in self.added):
+                other.add(word)
+            else:
+                before, after = word[: len(word) - len(body)], body[len(letters) :]
+                plain.add(letters)
+                other.update((before, after))
+                composed.append((word, before, letters, after))
+        known = self.memo
+        self.learn_plain(list(plain.difference(known)))
+        self.learn_each(list(other.difference(known)))
+        for word, before, letters, after in composed:
+            known[word] = known[before] + known[letters] + known[after]
+
+    def learn_plain(self, words: list[bytes]) -> None:
+        """Words of letters only, many as one text: each reaches to the next token that ends a word."""
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            some = words[start : start + WORDS_AT_ONCE]
+            encoded = self.tokenizer.encode_batch_fast([b" ".join(some).decode()], add_special_tokens=False)[0]
+            ids = np.array(encoded.ids, "<u4")
+            cuts = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+            if len(cuts) == len(some):
+                data = ids.tobytes()
+                self.memo.update(zip(some, [data[i:j] for i, j in zip([0, *cuts], cuts)]))
+            else:  # no token ends a word in this vocabulary, or it splits some of these words
+                self.learn_each(some)
+
+    def learn_each(self, words: list[bytes]) -> None:
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
+        self.memo.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(words, found))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """This worker's encoder for the tokenizer in ``path``."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    return WordEncoder(Tokenizer.from_file(path))
 
 
 def binary_lengths(n: int, longest: int) -> list[int]:
@@ -68,14 +125,15 @@ def pack(
     - ``sequence_id``, ``offset``: its sequence, and its place there, always 0. Sequences of
       equal length have neighbouring numbers.
 
-    ``tokenizer``: file of a tokenizer that drops white space. ``longest`` is a power of two.
+    ``tokenizer``: file of a tokenizer that drops white space and splits letters from
+    punctuation. ``longest`` is a power of two.
     A null or empty text is ``end_id`` alone; repeated rows are packed as often as they stand.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def run(texts: list[bytes | None]) -> list:
         rows, starts, lengths, ids, totals = [], [], [], [], []
-        for i, encoded in enumerate(word_ids(texts, tokenizer)):
+        for i, encoded in enumerate(word_encoder(tokenizer).encode(texts)):
             encoded += end
             start = 0
             for length in binary_lengths(len(encoded) // 4, longest):

@@ -260,6 +260,24 @@ def test_packing_keeps_every_id_once(docs, by_id, no_docs):
     assert packing.pack(no_docs, path).count() == 0
 
 
+def test_words_in_punctuation_are_encoded_once():
+    path = jobs.tokenizer_file(jobs.WORD_BPE)
+    tokenizer = Tokenizer.from_file(path)
+    encoder = packing.WordEncoder(tokenizer)
+    rng = random.Random(5)
+    letters = "aabZ'sStlLvreVEd.,-_<|>%(\"9\u00b2\u00e9\u0301\u0338\u00df\u03a3\u0130\u0958\u0915\u093c\u2167\ud55c\u1100\u1161 \t\n\x1c\u00a0 \u2026"
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 40))) for _ in range(4000)]  # made up
+    texts += ["a<|endoftext|>b <|endoftext|>, <|EndOfText|> 'start ('ve can't. \u0130(", ""]
+    for text, ids in zip(texts, encoder.encode([text.encode() for text in texts])):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+    learned = []
+    encoder = packing.WordEncoder(tokenizer)
+    encoder.learn_plain = lambda words: learned.extend(words) or packing.WordEncoder.learn_plain(encoder, words)
+    encoder.encode([b"down (down) down, down. down!", None, b"down; second down"])
+    assert sorted(learned) == [b"down", b"second"]
+
+
 def test_quality_classifier_on_held_out_documents(spark, no_docs):
     rng = random.Random(4)
     good = lambda: " ".join("".join(rng.choices("aeioumnrst", k=rng.randint(2, 8))) for _ in range(80))
